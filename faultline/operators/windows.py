@@ -42,9 +42,10 @@ def box_sum(
     keys = list(keys)
     values = list(values)
     first = values[0]
-    plus = df.select(*keys, F.col(tick).alias("_e"), *[F.col(v) for v in values])
-    minus = df.select(*keys, (F.col(tick) + F.lit(width)).alias("_e"), *[(-F.col(v)).alias(v) for v in values])
-    events = plus.unionByName(minus)
+    plus = F.struct(F.col(tick).alias("_e"), *[F.col(v).alias(v) for v in values])
+    minus = F.struct((F.col(tick) + F.lit(width)).alias("_e"), *[(-F.col(v)).alias(v) for v in values])
+    events = df.select(*keys, F.explode(F.array(plus, minus)).alias("_ev"))
+    events = events.select(*keys, "_ev._e", *[f"_ev.{v}" for v in values])
     if until is not None:
         events = events.filter(F.col("_e") <= F.lit(until))
     events = events.repartition(*(partition_by or keys))
