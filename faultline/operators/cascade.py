@@ -107,7 +107,6 @@ def member_totals(rows: DataFrame, member: str, label: str, cfg: CascadeConfig,
         cfg.count_windows,
         ["y_all", "y_bad"],
         until,
-        [member],
     )
     return stacked.groupBy("tick", member).agg(
         F.sum("y_all").alias("n_all"), F.sum("y_bad").alias("n_bad"), F.min(label).alias("grp")

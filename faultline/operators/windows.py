@@ -36,8 +36,11 @@ def box_sum(
     ``df`` holds one row per key and tick with non-negative ``values``; the first
     value column decides emptiness (a window is emitted when it is positive).
     Output ticks stop at ``until`` when it is given. ``partition_by`` (a subset
-    of ``keys``) sets the shuffle key, so a caller can keep one partitioning
-    across several steps keyed by that subset.
+    of ``keys``) shuffles the events on that subset first, so a caller can keep
+    one partitioning across several steps keyed by it; without it the input's
+    own partitioning is used when it already clusters the keys (as the output
+    of an earlier ``box_sum`` on a subset of the keys does), and Spark adds the
+    shuffle otherwise.
     """
     keys = list(keys)
     values = list(values)
@@ -48,7 +51,8 @@ def box_sum(
     events = events.select(*keys, "_ev._e", *[f"_ev.{v}" for v in values])
     if until is not None:
         events = events.filter(F.col("_e") <= F.lit(until))
-    events = events.repartition(*(partition_by or keys))
+    if partition_by:
+        events = events.repartition(*partition_by)
     events = events.groupBy(*keys, "_e").agg(*[F.sum(v).alias(v) for v in values])
     order = Window.partitionBy(*keys).orderBy("_e")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
