@@ -52,7 +52,11 @@ def box_sum(
     if until is not None:
         events = events.filter(F.col("_e") <= F.lit(until))
     if partition_by:
-        events = events.repartition(*partition_by)
+        # The work after this shuffle grows with the output (one row per tick a window
+        # is open), not with the shuffled input, so the partition count is fixed at the
+        # configured shuffle parallelism instead of being shrunk to fit the input size.
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        events = events.repartition(parts, *partition_by)
     events = events.groupBy(*keys, "_e").agg(*[F.sum(v).alias(v) for v in values])
     order = Window.partitionBy(*keys).orderBy("_e")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

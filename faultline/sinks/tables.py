@@ -47,9 +47,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _write_ranges(df: DataFrame, path: str) -> None:
+    # Every task writes its own file of the range (no shuffle onto the range key,
+    # which would funnel a whole batch replay through one task); sorting by tick
+    # inside each task keeps Parquet row-group statistics tight for tick filters.
     (
-        df.repartition(*RANGE)
-        .sortWithinPartitions("tick")
+        df.sortWithinPartitions("tick")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*RANGE)
