@@ -107,6 +107,7 @@ def member_totals(rows: DataFrame, member: str, label: str, cfg: CascadeConfig,
         cfg.count_windows,
         ["y_all", "y_bad"],
         until,
+        [member],
     )
     return stacked.groupBy("tick", member).agg(
         F.sum("y_all").alias("n_all"), F.sum("y_bad").alias("n_bad"), F.min(label).alias("grp")
@@ -163,8 +164,19 @@ def in_range(df: DataFrame, first: int, until: int) -> DataFrame:
     return df.filter((F.col("tick") >= F.lit(first)) & (F.col("tick") <= F.lit(until)))
 
 
-def stage_one(partials: DataFrame, cfg: CascadeConfig, first: int, until: int) -> StageOne:
-    windows = server_windows(partials, cfg, until)
+def identity(df: DataFrame) -> DataFrame:
+    return df
+
+
+def stage_one(
+    partials: DataFrame,
+    cfg: CascadeConfig,
+    first: int,
+    until: int,
+    materialize: Callable[[DataFrame], DataFrame] = identity,
+) -> StageOne:
+    """Stage 1; ``materialize`` is applied to the window rows, which feed both the totals and the distinct counts."""
+    windows = materialize(server_windows(partials, cfg, until))
     totals = member_totals(windows, "relay_ip", "server_machine_room", cfg, until)
     distinct = group_distinct(windows, "server_machine_room")
     return StageOne(in_range(windows, first, until), in_range(totals, first, until), distinct)
@@ -200,22 +212,24 @@ def exclude_explained(windows: DataFrame, stage_one_verdicts: DataFrame) -> Data
 
 
 def stage_two(
-    partials: DataFrame, stage_one_verdicts: DataFrame, cfg: CascadeConfig, first: int, until: int
+    partials: DataFrame,
+    stage_one_verdicts: DataFrame,
+    cfg: CascadeConfig,
+    first: int,
+    until: int,
+    materialize: Callable[[DataFrame], DataFrame] = identity,
 ) -> StageTwo:
+    """Stage 2; ``materialize`` is applied to the window rows after the exclusions."""
     by_server = device_windows_by_server(partials, cfg, until)
     kept = exclude_explained(by_server, stage_one_verdicts)
-    windows = kept.groupBy("tick", "peer_id", "isp_region").agg(
-        F.sum("y_all").alias("y_all"), F.sum("y_bad").alias("y_bad")
+    windows = materialize(
+        kept.groupBy("tick", "peer_id", "isp_region").agg(F.sum("y_all").alias("y_all"), F.sum("y_bad").alias("y_bad"))
     )
     totals = member_totals(windows, "peer_id", "isp_region", cfg, until)
     distinct = group_distinct(windows, "isp_region")
     return StageTwo(in_range(windows, first, until), in_range(totals, first, until), distinct)
 
 
-def identity(df: DataFrame) -> DataFrame:
-    return df
-
-
 def diagnose_partials(
     partials: DataFrame,
     cfg: CascadeConfig,
@@ -225,9 +239,10 @@ def diagnose_partials(
 ) -> DataFrame:
     """Verdict rows ``(tick, kind, member, grp)`` for ticks ``first .. until``.
 
-    ``materialize`` cuts the lineage of the stage-1 verdicts, which feed both
-    the output and the two exclusion joins.
+    ``materialize`` cuts the lineage of what is used twice: each stage's window
+    rows (read by the totals and by the distinct counts) and the stage-1
+    verdicts (read by the output and by both exclusion joins).
     """
-    v1 = materialize(stage_one(partials, cfg, first, until).verdicts())
-    v2 = stage_two(partials, v1, cfg, first, until).verdicts()
+    v1 = materialize(stage_one(partials, cfg, first, until, materialize).verdicts())
+    v2 = stage_two(partials, v1, cfg, first, until, materialize).verdicts()
     return v1.unionByName(v2).select(*VERDICT_COLUMNS)

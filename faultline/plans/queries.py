@@ -265,7 +265,7 @@ def region_health(spark: SparkSession, root: str) -> DataFrame:
 def _stage_one(spark: SparkSession, root: str, until_extra: int = 0):
     partials = partials_of(_logs(spark, root))
     lo, hi = tick_span(partials)
-    return partials, lo, hi, stage_one(partials, DEFAULT, lo, hi + until_extra)
+    return partials, lo, hi, stage_one(partials, DEFAULT, lo, hi + until_extra, checkpointed)
 
 
 def server_sliding_window(spark: SparkSession, root: str) -> DataFrame:
@@ -306,7 +306,7 @@ def server_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def _stage_two(spark: SparkSession, root: str):
     partials, lo, hi, one = _stage_one(spark, root)
     v1 = checkpointed(one.verdicts())
-    return partials, lo, hi, v1, stage_two(partials, v1, DEFAULT, lo, hi)
+    return partials, lo, hi, v1, stage_two(partials, v1, DEFAULT, lo, hi, checkpointed)
 
 
 def device_counts(spark: SparkSession, root: str) -> DataFrame:
