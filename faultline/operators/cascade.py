@@ -77,6 +77,28 @@ def tick_partials(joined: DataFrame) -> DataFrame:
     )
 
 
+def partials_from_detail(detail_rows: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Per-tick partials from stored detail rows (the 42 text fields with tick and key).
+
+    Only the seven columns the partials need are read, so a columnar scan of the
+    detail table replaces holding every joined row in memory.
+    """
+    from faultline.functions.fields import is_bad, isp_region, parse_rate
+
+    rate = parse_rate(F.col("send_rate"))
+    rows = detail_rows.select(
+        "tick",
+        "row_key",
+        "peer_id",
+        isp_region(F.col("public_ip_isp"), F.col("public_ip_prov"), F.col("public_ip_city")).alias("isp_region"),
+        "relay_ip",
+        "server_machine_room",
+        rate.alias("rate"),
+        is_bad(rate, threshold).alias("bad"),
+    )
+    return tick_partials(rows)
+
+
 def server_windows(partials: DataFrame, cfg: CascadeConfig, until: int) -> DataFrame:
     """Stage 1 ``X(u) = win(u)``: rows and bad rows per server and room in each window."""
     per_server = partials.groupBy("tick", "relay_ip", "server_machine_room").agg(

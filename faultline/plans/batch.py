@@ -13,12 +13,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.operators.cascade import CascadeConfig, diagnose_partials, tick_partials
+from faultline.functions.fields import field, pieces, tick_of
+from faultline.operators.cascade import CascadeConfig, diagnose_partials, partials_from_detail, tick_partials
 from faultline.operators.correlate import ARRIVAL, correlate_rows
+from faultline.operators.decode import record_tick
 from faultline.operators.quality import malformed_line_report
 from faultline.session import checkpointed
 from faultline.sinks.tables import (
@@ -26,6 +27,7 @@ from faultline.sinks.tables import (
     DETAIL,
     PARTIALS,
     VERDICTS,
+    read_detail_rows,
     read_partials,
     read_verdicts,
     replace_alert_tables,
@@ -63,6 +65,15 @@ def tick_span(partials: DataFrame) -> tuple[int | None, int | None]:
     return row["lo"], row["hi"]
 
 
+def publish_tick_span(logs: LogTables, time: str = ARRIVAL) -> tuple[int | None, int | None]:
+    """First and last tick of the publish messages: every joined row falls in between."""
+    if time == ARRIVAL:
+        ticks = logs.publish.select(tick_of(F.col("arrived_at")).alias("tick"))
+    else:
+        ticks = logs.publish.select(record_tick(field(pieces(F.col("value")), 32)).alias("tick"))
+    return tick_span(ticks)
+
+
 def joined_rows(logs: LogTables, cfg: CascadeConfig = CascadeConfig(), time: str = ARRIVAL) -> DataFrame:
     return correlate_rows(logs.publish, logs.relay, logs.servers, time, cfg.threshold)
 
@@ -98,15 +109,14 @@ def run_diagnosis(
     Tables written under ``out``: ``detail``, ``partials``, ``verdicts``, the
     four alert tables under ``alerts`` and the left-out line counts.
     """
-    joined = joined_rows(logs, cfg, time).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        first, last_joined = tick_span(joined)
-        if first is None:
-            return _empty_verdicts(spark)
-        write_detail(joined, table(out, DETAIL), first, last_joined)
-        write_partials(tick_partials(joined), table(out, PARTIALS), first, last_joined)
-    finally:
-        joined.unpersist()
+    first, last_publish = publish_tick_span(logs, time)
+    if first is None:
+        return _empty_verdicts(spark)
+    # The joined rows are written once, to the detail table; the partials are then
+    # derived from a column-pruned scan of it instead of keeping the rows in memory.
+    write_detail(joined_rows(logs, cfg, time), table(out, DETAIL), first, last_publish)
+    detail = read_detail_rows(spark, table(out, DETAIL), first, last_publish)
+    write_partials(partials_from_detail(detail, cfg.threshold), table(out, PARTIALS), first, last_publish)
     malformed_line_report(logs.publish, logs.relay).coalesce(1).write.mode("overwrite").parquet(table(out, LEFT_OUT))
 
     partials = read_partials(spark, table(out, PARTIALS))

@@ -163,6 +163,11 @@ def latest_values(rows: DataFrame) -> DataFrame:
     return rows.groupBy("row_key").agg(F.max("tick").alias("tick"), *picks)
 
 
+def read_detail_rows(spark: SparkSession, path: str, first: int | None = None, last: int | None = None) -> DataFrame:
+    """Stored detail rows of ticks ``first .. last``, before merging by key."""
+    return _read_ticks(spark, path, first, last).select("row_key", "tick", *DETAIL_FIELDS)
+
+
 def read_detail(spark: SparkSession, path: str) -> DataFrame:
     """The detail table as stored rows merged to one row per key."""
     return latest_values(_read_ticks(spark, path, None, None).select("row_key", "tick", *DETAIL_FIELDS))

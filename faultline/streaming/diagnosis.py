@@ -38,7 +38,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from faultline.functions.fields import TICK_MS, epoch_ms, tick_of
 from faultline.operators.alerts import preview
-from faultline.operators.cascade import CascadeConfig, diagnose_partials, tick_partials
+from faultline.operators.cascade import CascadeConfig, diagnose_partials, partials_from_detail
 from faultline.operators.correlate import correlate_rows
 from faultline.session import checkpointed
 from faultline.sinks.tables import (
@@ -46,6 +46,7 @@ from faultline.sinks.tables import (
     DETAIL,
     PARTIALS,
     VERDICTS,
+    read_detail_rows,
     read_partials,
     read_verdicts,
     replace_alert_tables,
@@ -224,12 +225,10 @@ class DiagnosisStream:
         publish = msgs.filter(F.col("topic") == PUBLISH_TOPIC)
         relay = msgs.filter(F.col("topic") == RELAY_TOPIC)
         servers = read_server_lines(self.spark, self.inventory_path)
-        joined = correlate_rows(publish, relay, servers, threshold=self.cfg.threshold).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_detail(joined, self.path(DETAIL), first, last)
-            partials = checkpointed(tick_partials(joined))
-        finally:
-            joined.unpersist()
+        joined = correlate_rows(publish, relay, servers, threshold=self.cfg.threshold)
+        write_detail(joined, self.path(DETAIL), first, last)
+        detail = read_detail_rows(self.spark, self.path(DETAIL), first, last)
+        partials = checkpointed(partials_from_detail(detail, self.cfg.threshold))
         stage_last = partials.agg(F.max("tick")).first()[0]
         if stage_last is None:
             return
