@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultline.functions.fields import DETAIL_FIELDS, SERVER_JOINED, tick_of
+from faultline.functions.fields import DETAIL_FIELDS, SERVER_JOINED, field, pieces, session_key, tick_of
 from faultline.operators.decode import (
     decode_servers,
     in_force,
@@ -63,32 +63,42 @@ def attach_inventory(relay: DataFrame, server_lines: DataFrame) -> DataFrame:
 
 
 def _relay_side(relay_msgs: DataFrame, server_lines: DataFrame, time: str) -> DataFrame:
-    cols = relay_columns(F.col("value"))
-    rows = relay_msgs.select(
+    parts = pieces(F.col("value"))
+    row_key = session_key(field(parts, 0), field(parts, 12))
+    raw = relay_msgs.select(
         *MESSAGE_IDENTITY,
         F.col("msg_id").alias("relay_msg_id"),
-        _tick(time, F.get(F.split(F.col("value"), "\x01", -1), 12)).alias("tick"),
-        *cols,
+        "value",
+        _tick(time, field(parts, 12)).alias("tick"),
+        row_key.alias("_jk"),
+        F.lit(True).alias("_keyed"),
     )
-    rows = rows.filter(F.col("row_key").isNotNull() & F.col("tick").isNotNull())
-    rows = rows.withColumn("_jk", F.col("row_key")).withColumn("_keyed", F.lit(True))
-    rows = rows.repartition("_jk", "tick").dropDuplicates(["_jk", "tick", *MESSAGE_IDENTITY])
+    raw = raw.filter(F.col("_jk").isNotNull() & F.col("tick").isNotNull())
+    distinct = raw.repartition("_jk", "tick").distinct()
+    rows = distinct.select(*MESSAGE_IDENTITY, "relay_msg_id", "tick", "_jk", "_keyed", *relay_columns(F.col("value")))
     return attach_inventory(rows, server_lines)
 
 
 def _publish_side(publish_msgs: DataFrame, time: str, threshold: float) -> DataFrame:
-    rows = publish_msgs.select(
+    parts = pieces(F.col("value"))
+    row_key = session_key(field(parts, 0), field(parts, 32))
+    raw = publish_msgs.select(
         *MESSAGE_IDENTITY,
         "msg_id",
-        _tick(time, F.get(F.split(F.col("value"), "\x01", -1), 32)).alias("tick"),
-        *publish_columns(F.col("value"), threshold),
+        "value",
+        _tick(time, field(parts, 32)).alias("tick"),
+        # keyless lines are salted with their message id (never equal to a relay key: _keyed differs)
+        F.coalesce(row_key, F.col("msg_id").cast("string")).alias("_jk"),
+        row_key.isNotNull().alias("_keyed"),
     )
     if time == RECORD:
-        rows = rows.filter(F.col("tick").isNotNull())
-    keyed = F.col("row_key").isNotNull()
-    rows = rows.withColumn("_jk", F.coalesce(F.col("row_key"), F.col("msg_id").cast("string")))
-    rows = rows.withColumn("_keyed", keyed)
-    return rows.repartition("_jk", "tick").dropDuplicates(["_jk", "tick", *MESSAGE_IDENTITY])
+        raw = raw.filter(F.col("tick").isNotNull())
+    # Copies of a message are whole-row repeats, so a hash distinct over the raw columns
+    # removes them; it groups on the join key too, so it reuses the join's partitioning.
+    distinct = raw.repartition("_jk", "tick").distinct()
+    return distinct.select(
+        *MESSAGE_IDENTITY, "msg_id", "tick", "_jk", "_keyed", *publish_columns(F.col("value"), threshold)
+    )
 
 
 def correlate_rows(

@@ -46,13 +46,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _write_ranges(df: DataFrame, path: str) -> None:
+def _write_ranges(df: DataFrame, path: str, sort: bool = True) -> None:
     # Every task writes its own file of the range (no shuffle onto the range key,
     # which would funnel a whole batch replay through one task); sorting by tick
     # inside each task keeps Parquet row-group statistics tight for tick filters.
+    if sort:
+        df = df.sortWithinPartitions("tick")
     (
-        df.sortWithinPartitions("tick")
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*RANGE)
         .parquet(path)
@@ -148,7 +149,8 @@ def read_alert_tables(spark: SparkSession, root: str) -> DataFrame:
 def write_detail(joined: DataFrame, path: str, first: int, last: int) -> None:
     """Record the keyed joined rows of the closed ticks ``first .. last`` in the detail table."""
     rows = joined.filter(F.col("row_key").isNotNull()).select("row_key", "tick", *DETAIL_FIELDS)
-    _write_ranges(_with_range(rows, first, last), path)
+    # Detail ranges are read whole (merged by key), so the wide rows are not sorted.
+    _write_ranges(_with_range(rows, first, last), path, sort=False)
 
 
 def latest_values(rows: DataFrame) -> DataFrame:
