@@ -17,7 +17,7 @@ from faultline.sources.logs import table_path
 from faultline.streaming.diagnosis import DiagnosisStream
 from faultline.streaming.replay import arrival_bounds, write_slices
 
-SLICES = 4
+SLICES = 3
 
 
 def _stream(spark: SparkSession, root: str, slices: int = SLICES) -> tuple[DiagnosisStream, LogTables, tuple[int, int]]:
