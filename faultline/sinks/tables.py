@@ -112,6 +112,10 @@ def write_verdicts(verdicts: DataFrame, path: str, first: int, last: int) -> Non
         overlapping = stored.filter(
             (F.col("range_first") <= F.lit(last)) & (F.col("range_last") >= F.lit(first)) & ~same
         )
+        if overlapping.select(*RANGE).limit(1).count() == 0:
+            # the usual case (a new range after the stored ones): nothing to merge
+            _write_ranges(out, path)
+            return
         kept = overlapping.filter(
             F.col("kind").isNotNull() & ((F.col("tick") < F.lit(first)) | (F.col("tick") > F.lit(last)))
         ).select(*VERDICT_COLUMNS, *RANGE)

@@ -40,7 +40,6 @@ from faultline.functions.fields import TICK_MS, epoch_ms, tick_of
 from faultline.operators.alerts import preview
 from faultline.operators.cascade import CascadeConfig, diagnose_partials, partials_from_detail
 from faultline.operators.correlate import correlate_rows
-from faultline.session import checkpointed
 from faultline.sinks.tables import (
     ALERTS,
     DETAIL,
@@ -100,6 +99,7 @@ class DiagnosisStream:
     lateness_ms: int = 60_000
     max_files_per_trigger: int | None = None
     show_preview: bool = False
+    _kept: list = field(default_factory=list, repr=False)
 
     def path(self, name: str) -> str:
         return table(self.out, name)
@@ -133,6 +133,20 @@ class DiagnosisStream:
     # --- state -------------------------------------------------------------
 
     def _progress(self, before_batch: int | None = None) -> tuple[int, Progress]:
+        if before_batch:
+            # Batch ids run consecutively, so the previous batch's row is read directly
+            # instead of listing every progress row written so far.
+            try:
+                prev = self.spark.read.schema(PROGRESS_SCHEMA.split(", ", 1)[1]).parquet(
+                    f"{self.path(PROGRESS)}/batch={before_batch - 1}"
+                ).collect()
+            except Exception:
+                prev = []
+            if prev:
+                r = prev[0]
+                return before_batch - 1, Progress(
+                    r["publish_max_ms"], r["relay_max_ms"], r["closed_through"], r["verdicts_through"], r["last_stage_tick"]
+                )
         try:
             df = self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.path(PROGRESS))
         except Exception:
@@ -159,6 +173,21 @@ class DiagnosisStream:
 
     # --- micro-batch -------------------------------------------------------
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Cache an intermediate reused within this micro-batch; released when the batch ends.
+
+        Its lineage starts at stored tables, so a lost executor only recomputes it,
+        and nothing piles up in the checkpoint folder over a long-running stream.
+        """
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._kept.append(df)
+        return df
+
+    def _release(self) -> None:
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -185,6 +214,7 @@ class DiagnosisStream:
             self._save(batch_id, p)
         finally:
             batch.unpersist()
+            self._release()
 
     def flush(self) -> None:
         """End of input: close every landed tick and compute verdicts through the last tick with stage rows."""
@@ -196,8 +226,11 @@ class DiagnosisStream:
         last = landing.agg(F.max(F.col("tick").cast("long"))).first()[0]
         if last is None:
             return
-        self._advance(p, last, final=True)
-        self._save(batch, p)
+        try:
+            self._advance(p, last, final=True)
+            self._save(batch, p)
+        finally:
+            self._release()
 
     def _advance(self, p: Progress, close_through: int, final: bool) -> None:
         if p.closed_through is None or close_through > p.closed_through:
@@ -228,7 +261,7 @@ class DiagnosisStream:
         joined = correlate_rows(publish, relay, servers, threshold=self.cfg.threshold)
         write_detail(joined, self.path(DETAIL), first, last)
         detail = read_detail_rows(self.spark, self.path(DETAIL), first, last)
-        partials = checkpointed(partials_from_detail(detail, self.cfg.threshold))
+        partials = self._keep(partials_from_detail(detail, self.cfg.threshold))
         stage_last = partials.agg(F.max("tick")).first()[0]
         if stage_last is None:
             return
@@ -243,8 +276,8 @@ class DiagnosisStream:
             return
         start = lo if first is None else max(lo, first - (self.cfg.count_windows - 1))
         out_first = lo if first is None else first
-        verdicts = diagnose_partials(history, self.cfg, start, last, checkpointed)
-        verdicts = checkpointed(verdicts.filter(F.col("tick") >= F.lit(out_first)))
+        verdicts = diagnose_partials(history, self.cfg, start, last, self._keep)
+        verdicts = self._keep(verdicts.filter(F.col("tick") >= F.lit(out_first)))
         write_verdicts(verdicts, self.path(VERDICTS), out_first, last)
         replace_alert_tables(verdicts, last, self.path(ALERTS))
         if self.show_preview:
