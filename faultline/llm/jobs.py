@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,11 @@ from faultline.llm.mixing import Mix, mixed
 from faultline.llm.near_duplicates import near_duplicate_classes
 from faultline.llm.packing import Packing, packed
 from faultline.llm.staging import Staging
+from faultline.llm.token_counts import piece_scores, token_counts
+from faultline.llm.token_shards import write_shards
+from faultline.llm.url_filter import judged_urls
+from faultline.llm.vector_search import nearest_neighbours
+from faultline.llm.warc import archived
 from faultline.llm.wordcolumns import BLANKS, word_count
 
 QUALITY_THRESHOLD = 0.3
@@ -28,8 +35,7 @@ def quality_model(docs: DataFrame, labels: DataFrame, params: subword_classifier
     """A classifier of ``labels.quality``, trained without the documents held out for tests."""
     known = labels.select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
     known = known.where(~held_out(F.col("id")))
-    known = docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("id")).drop("id")
-    return subword_classifier.fit(known, "doc_id", "text", "label", params)
+    return subword_classifier.fit(docs.select(F.col("doc_id").alias("id"), "text"), known, params)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -99,3 +105,35 @@ def document_packing(docs: DataFrame) -> DataFrame:
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences."""
     return document_packing(_table(spark, folder, "documents"))
+
+
+#: Domains and path starts that are decided without a model.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked."""
+    return judged_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to WARC archives and read back from them."""
+    rows = archived(_table(spark, folder, "pages"), Staging(spark, "warc"), f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}")
+    return rows.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and tokens of each document."""
+    return token_counts(_table(spark, folder, "documents"), piece_scores())
+
+
+def training_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token sequences in training order; one row per sequence written."""
+    staging = Staging(spark, "shards")
+    return write_shards(_table(spark, folder, "documents"), staging.folder("tokens"), staging)

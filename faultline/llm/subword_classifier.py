@@ -23,7 +23,7 @@ from faultline.llm.textcodes import as_bytes, blocks, word_codes
 
 @dataclass(frozen=True)
 class SubwordClassifier:
-    """Training parameters. ``max_texts`` and ``max_chars`` bound the sample on the driver."""
+    """Training parameters. ``max_texts`` and ``max_chars`` bound the sample."""
 
     max_texts: int = 4000
     max_chars: int = 100_000
@@ -87,17 +87,25 @@ def train(texts: list[np.ndarray], labels: np.ndarray, params: SubwordClassifier
     return vectors @ (layer[:, 1] - layer[:, 0]), float(bias[1] - bias[0])
 
 
-def fit(labelled: DataFrame, id_col: str, text_col: str, label_col: str, params: SubwordClassifier = SubwordClassifier()):
-    """Train on at most ``max_texts`` of the labelled texts, chosen by a hash of their id.
+def fit(docs: DataFrame, labels: DataFrame, params: SubwordClassifier = SubwordClassifier()) -> tuple[np.ndarray, float]:
+    """Train on ``docs (id, text)`` with ``labels (id, label)``, in one task on one of the workers.
 
-    Rows with a null text or label, or with more than ``max_chars`` characters, are not sampled.
+    The sample is the ``max_texts`` labels whose ids have the smallest hashes. Labels other than
+    0 and 1 are ignored, and so are null texts and those of more than ``max_chars`` characters.
     """
-    usable = labelled.where(F.col(label_col).isin(0, 1) & (F.length(text_col) <= params.max_chars))
-    picked = usable.select(F.xxhash64(id_col).alias("order"), F.col(id_col).alias("id"))
+    picked = labels.where(F.col("label").isin(0, 1)).select("id", F.col("label").cast("int"), F.xxhash64("id").alias("order"))
     picked = picked.orderBy("order", "id").limit(params.max_texts)
-    sample = usable.join(F.broadcast(picked), usable[id_col] == picked["id"]).orderBy("order", "id")
-    sample = sample.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).toArrow()
-    return train([as_bytes(text) for text in sample["text"]], np.array(sample["label"], dtype=np.int64), params)
+    sample = docs.select("id", "text").join(F.broadcast(picked), "id").where(F.length("text") <= params.max_chars)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in zip(*(batch[c] for c in ("order", "label", "text")))]
+        rows.sort(key=lambda row: row[0].as_py())
+        labels = np.array([label.as_py() for _, label, _ in rows], dtype=np.int64)
+        pull, start = train([as_bytes(text) for _, _, text in rows], labels, params)
+        yield pa.RecordBatch.from_arrays([pa.array([pull.astype(np.float32).tobytes()]), pa.array([start])], ["pull", "start"])
+
+    model = sample.select("text", "label", "order").repartition(1).mapInArrow(learn, "pull binary, start double").first()
+    return np.frombuffer(model["pull"], dtype=np.float32), model["start"]
 
 
 def score(docs: DataFrame, text_col: str, model: tuple[np.ndarray, float], params: SubwordClassifier, out: str) -> DataFrame:
@@ -106,7 +114,7 @@ def score(docs: DataFrame, text_col: str, model: tuple[np.ndarray, float], param
     Null and empty texts get the probability of a text without features. All other columns
     pass unchanged, except that one already named ``out`` is replaced.
     """
-    table, start = docs.sparkSession.sparkContext.broadcast(model[0].astype(np.float32)), model[1]
+    table, start = docs.sparkSession.sparkContext.broadcast(model[0]), model[1]
     kept = [c for c in docs.columns if c.lower() != out.lower()]
     places, place = [docs.columns.index(c) for c in kept], docs.columns.index(text_col)
 
