@@ -92,6 +92,7 @@ def fit(docs: DataFrame, labels: DataFrame, params: SubwordClassifier = SubwordC
 
     The sample is the ``max_texts`` labels whose ids have the smallest hashes. Labels other than
     0 and 1 are ignored, and so are null texts and those of more than ``max_chars`` characters.
+    Without any labelled text, every text scores 0.5.
     """
     picked = labels.where(F.col("label").isin(0, 1)).select("id", F.col("label").cast("int"), F.xxhash64("id").alias("order"))
     picked = picked.orderBy("order", "id").limit(params.max_texts)
@@ -105,6 +106,8 @@ def fit(docs: DataFrame, labels: DataFrame, params: SubwordClassifier = SubwordC
         yield pa.RecordBatch.from_arrays([pa.array([pull.astype(np.float32).tobytes()]), pa.array([start])], ["pull", "start"])
 
     model = sample.select("text", "label", "order").repartition(1).mapInArrow(learn, "pull binary, start double").first()
+    if model is None:  # no labelled text
+        return np.zeros(1 << params.bits, dtype=np.float32), 0.0
     return np.frombuffer(model["pull"], dtype=np.float32), model["start"]
 
 
