@@ -52,9 +52,9 @@ DETAIL_FIELDS = PUBLISH_FIELDS + RELAY_JOINED + SERVER_JOINED
 PUBLISH_PIECES = len(PUBLISH_FIELDS) + 1
 RELAY_PIECES = 27
 
-_NUMBER = r"^[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*$"
+_NUMBER = r"^[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*\z"
 _BLANKS = r"^[ \t]+|[ \t]+$"
-_WHOLE = r"^-?[0-9]+$"
+_WHOLE = r"^-?[0-9]+\z"
 
 
 def pieces(text: Column) -> Column:

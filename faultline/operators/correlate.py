@@ -87,8 +87,8 @@ def _publish_side(publish_msgs: DataFrame, time: str, threshold: float) -> DataF
         "msg_id",
         "value",
         _tick(time, field(parts, 32)).alias("tick"),
-        # keyless lines are salted with their message id (never equal to a relay key: _keyed differs)
-        F.coalesce(row_key, F.col("msg_id").cast("string")).alias("_jk"),
+        # keyless lines are salted with their place in the broker (never equal to a relay key: _keyed differs)
+        F.coalesce(row_key, F.concat_ws(":", "kafka_partition", "kafka_offset")).alias("_jk"),
         row_key.isNotNull().alias("_keyed"),
     )
     if time == RECORD:

@@ -38,12 +38,17 @@ def table(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written; any failure other than a missing path is raised."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def stored_ranges(spark: SparkSession, path: str) -> list[tuple[int, int]]:
+    """The ranges of ticks that writes to a table have covered, one per partition."""
+    if not exists(spark, path):
+        return []
+    return sorted((int(r[0]), int(r[1])) for r in spark.read.parquet(path).select(*RANGE).distinct().collect())
 
 
 def _write_ranges(df: DataFrame, path: str, sort: bool = True) -> None:
@@ -103,7 +108,7 @@ def write_verdicts(verdicts: DataFrame, path: str, first: int, last: int) -> Non
     spark = verdicts.sparkSession
     rows = verdicts.filter((F.col("tick") >= F.lit(first)) & (F.col("tick") <= F.lit(last))).select(*VERDICT_COLUMNS)
     out = _with_range(rows, first, last).unionByName(_marker(spark, first, last))
-    if _exists(spark, path):
+    if exists(spark, path):
         stored = spark.read.parquet(path)
         stored = stored.withColumn("range_first", F.col("range_first").cast("long")).withColumn(
             "range_last", F.col("range_last").cast("long")

@@ -4,14 +4,13 @@ The cascade cannot be one streaming plan: Spark rejects exact distinct counts,
 anti joins against a stream and analytic windows on streams. The job is
 therefore split the way a micro-batch pipeline is:
 
-1. The streaming plan reads both topics, gives each its own watermark on the
-   arrival time (the union follows the slower one) and drops repeated
-   messages (same topic, partition and offset) within the watermark.
+1. The streaming plan reads both topics as they come, in any order.
 2. ``foreachBatch`` lands each micro-batch's messages in a table partitioned by
    tick and batch id (rewriting a replayed batch replaces exactly its files),
    then advances two cursors kept in a small progress table:
 
-   * ticks whose minute lies behind the watermark of both logs are *closed*:
+   * ticks that lie a set delay behind the newest message of both logs are *closed*
+     (and closed again if messages for them turn up later):
      they are correlated with the inventory, re-read in this micro-batch, and
      their joined rows and per-tick partials are written, replacing those
      ticks;
@@ -45,17 +44,18 @@ from faultline.sinks.tables import (
     DETAIL,
     PARTIALS,
     VERDICTS,
+    exists,
     read_detail_rows,
     read_partials,
     read_verdicts,
     replace_alert_tables,
+    stored_ranges,
     table,
     write_detail,
     write_partials,
     write_verdicts,
 )
 from faultline.sources.logs import (
-    MESSAGE_IDENTITY,
     MESSAGE_SCHEMA,
     PUBLISH_TOPIC,
     RELAY_TOPIC,
@@ -86,8 +86,8 @@ class DiagnosisStream:
 
     ``out`` receives the tables ``landing``, ``detail``, ``partials``,
     ``verdicts``, ``alerts/{ip,room,cid,isp}``, ``progress`` and the stream
-    checkpoint. ``lateness_ms`` is the watermark delay: how far behind the
-    newest message a message may still arrive and be counted.
+    checkpoint. A minute is closed ``lateness_ms`` after the newest message of both
+    logs. Messages read later still count: their minutes are worked out again.
     """
 
     spark: SparkSession
@@ -107,11 +107,9 @@ class DiagnosisStream:
     # --- the streaming plan ------------------------------------------------
 
     def messages(self) -> DataFrame:
-        delay = f"{self.lateness_ms} milliseconds"
-        pub = stream_messages(self.spark, self.publish_dir, self.max_files_per_trigger).withWatermark("arrived_at", delay)
-        rel = stream_messages(self.spark, self.relay_dir, self.max_files_per_trigger).withWatermark("arrived_at", delay)
-        both = pub.unionByName(rel)
-        return both.dropDuplicatesWithinWatermark(MESSAGE_IDENTITY)
+        """Both logs as they come; repeated copies of a message are removed when its minute is correlated."""
+        pub = stream_messages(self.spark, self.publish_dir, self.max_files_per_trigger)
+        return pub.unionByName(stream_messages(self.spark, self.relay_dir, self.max_files_per_trigger))
 
     def start(self, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
         writer = (
@@ -136,21 +134,17 @@ class DiagnosisStream:
         if before_batch:
             # Batch ids run consecutively, so the previous batch's row is read directly
             # instead of listing every progress row written so far.
-            try:
-                prev = self.spark.read.schema(PROGRESS_SCHEMA.split(", ", 1)[1]).parquet(
-                    f"{self.path(PROGRESS)}/batch={before_batch - 1}"
-                ).collect()
-            except Exception:
-                prev = []
+            path = f"{self.path(PROGRESS)}/batch={before_batch - 1}"
+            schema = PROGRESS_SCHEMA.split(", ", 1)[1]
+            prev = self.spark.read.schema(schema).parquet(path).collect() if exists(self.spark, path) else []
             if prev:
                 r = prev[0]
                 return before_batch - 1, Progress(
                     r["publish_max_ms"], r["relay_max_ms"], r["closed_through"], r["verdicts_through"], r["last_stage_tick"]
                 )
-        try:
-            df = self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.path(PROGRESS))
-        except Exception:
+        if not exists(self.spark, self.path(PROGRESS)):
             return -1, Progress()
+        df = self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.path(PROGRESS))
         if before_batch is not None:
             df = df.filter(F.col("batch") < F.lit(before_batch))
         row = df.orderBy(F.col("batch").desc()).limit(1).collect()
@@ -196,13 +190,14 @@ class DiagnosisStream:
             landed = landed.withColumn("batch", F.lit(batch_id).cast("long"))
             landed = landed.withColumn("arrival_hour", F.floor(F.col("tick") / F.lit(60)).cast("long"))
             (
-                landed.repartition("arrival_hour")
+                landed.repartition("arrival_hour", "topic", "kafka_partition")
                 .sortWithinPartitions("tick")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("arrival_hour", "batch")
                 .parquet(self.path(LANDING))
             )
+            self._reopen(landed, p)
             for row in batch.groupBy("topic").agg(F.max(epoch_ms(F.col("arrived_at"))).alias("m")).collect():
                 if row["topic"] == PUBLISH_TOPIC:
                     p.publish_max_ms = max(row["m"], p.publish_max_ms or row["m"])
@@ -216,13 +211,31 @@ class DiagnosisStream:
             batch.unpersist()
             self._release()
 
+    def _reopen(self, landed: DataFrame, p: Progress) -> None:
+        """Work out again the closed minutes that still receive messages, as when one broker partition lags.
+
+        Each stored range of minutes is replaced as a whole, so repeating a micro-batch is
+        harmless. Verdicts from the earliest such minute on follow with the next ones.
+        """
+        if p.closed_through is None:
+            return
+        late = landed.filter(F.col("tick") <= F.lit(p.closed_through)).select("tick").distinct().collect()
+        if not late:
+            return
+        ticks = sorted(int(r["tick"]) for r in late)
+        ranges = stored_ranges(self.spark, self.path(DETAIL))
+        touched = {next(((lo, hi) for lo, hi in ranges if lo <= t <= hi), (t, t)) for t in ticks}
+        for lo, hi in sorted(touched):
+            self._close(lo, hi, p)
+        if p.verdicts_through is not None:
+            p.verdicts_through = min(p.verdicts_through, ticks[0] - 1)
+
     def flush(self) -> None:
         """End of input: close every landed tick and compute verdicts through the last tick with stage rows."""
         batch, p = self._progress()
-        try:
-            landing = self.spark.read.parquet(self.path(LANDING))
-        except Exception:
+        if not exists(self.spark, self.path(LANDING)):
             return
+        landing = self.spark.read.parquet(self.path(LANDING))
         last = landing.agg(F.max(F.col("tick").cast("long"))).first()[0]
         if last is None:
             return

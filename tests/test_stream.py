@@ -127,6 +127,25 @@ def test_stream_restart_keeps_history(spark, scratch):
     assert {tuple(r) for r in again.verdicts().collect()} == verdicts
 
 
+def test_lagging_partition_loses_nothing(spark, scratch):
+    """One half of each log is read to its end before the other half begins, with a restart in between."""
+    pub, rel = made_up_logs(seed=5).frames(spark)
+    srv = inventory(spark)
+    srv_path = f"{scratch}/servers"
+    srv.write.parquet(srv_path)
+    partials, verdicts, _ = batch_result(spark, pub, rel, srv)
+    job = start_job(spark, scratch, srv_path)
+    half = F.col("kafka_offset") % 2
+    for part in (0, 1):
+        pub.filter(half == part).coalesce(1).write.mode("append").parquet(job.publish_dir)
+        rel.filter(half == part).coalesce(1).write.mode("append").parquet(job.relay_dir)
+        job.start().awaitTermination()
+        job = start_job(spark, scratch, srv_path)
+    job.run_to_end()
+    assert {tuple(r) for r in job.verdicts().collect()} == verdicts
+    assert sorted(map(tuple, read_partials(spark, job.path("partials")).collect())) == sorted(map(tuple, partials.collect()))
+
+
 def test_verdict_ranges_replace_only_their_ticks(spark, scratch):
     path = f"{scratch}/verdicts"
     rows = [(t, "room", "s1", "r1") for t in range(100, 110)]
