@@ -7,7 +7,7 @@ lines) is combined before it is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.fields import (
@@ -29,30 +29,22 @@ PUBLISH_REASONS = [NO_KEY, NO_RATE, FIELD_COUNT]
 RELAY_REASONS = [NO_KEY, NO_SERVER, FIELD_COUNT]
 
 
-def _publish_flags(msgs: DataFrame) -> DataFrame:
+def _publish_flags() -> list[Column]:
     parts = pieces(F.col("value"))
-    return msgs.select(
-        "msg_id",
-        "topic",
-        "arrived_at",
-        "value",
+    return [
         session_key(field(parts, 0), field(parts, 32)).isNull().alias(NO_KEY),
         parse_rate(field(parts, 27)).isNull().alias(NO_RATE),
         (F.size(parts) != F.lit(PUBLISH_PIECES)).alias(FIELD_COUNT),
-    )
+    ]
 
 
-def _relay_flags(msgs: DataFrame) -> DataFrame:
+def _relay_flags() -> list[Column]:
     parts = pieces(F.col("value"))
-    return msgs.select(
-        "msg_id",
-        "topic",
-        "arrived_at",
-        "value",
+    return [
         session_key(field(parts, 0), field(parts, 12)).isNull().alias(NO_KEY),
         field(parts, 22).isNull().alias(NO_SERVER),
         (F.size(parts) != F.lit(RELAY_PIECES)).alias(FIELD_COUNT),
-    )
+    ]
 
 
 def _reason_counts(flags: DataFrame, topic: str, reasons: list[str]) -> DataFrame:
@@ -67,22 +59,22 @@ def _reason_counts(flags: DataFrame, topic: str, reasons: list[str]) -> DataFram
 
 def malformed_line_report(publish_msgs: DataFrame, relay_msgs: DataFrame) -> DataFrame:
     """Per log and reason, the messages left out or with an unexpected layout; zero rows included."""
-    pub = _reason_counts(_publish_flags(distinct_messages(publish_msgs)), PUBLISH_TOPIC, PUBLISH_REASONS)
-    rel = _reason_counts(_relay_flags(distinct_messages(relay_msgs)), RELAY_TOPIC, RELAY_REASONS)
+    pub = _reason_counts(distinct_messages(publish_msgs, *_publish_flags()), PUBLISH_TOPIC, PUBLISH_REASONS)
+    rel = _reason_counts(distinct_messages(relay_msgs, *_relay_flags()), RELAY_TOPIC, RELAY_REASONS)
     return pub.unionByName(rel)
 
 
 def quarantine(publish_msgs: DataFrame, relay_msgs: DataFrame) -> DataFrame:
     """Messages that cannot enter either stage, with the first reason that applies."""
-    pub = _publish_flags(distinct_messages(publish_msgs)).withColumn(
+    pub = publish_msgs.select("*", *_publish_flags()).withColumn(
         "reason", F.when(F.col(NO_KEY), F.lit(NO_KEY)).when(F.col(NO_RATE), F.lit(NO_RATE))
     )
-    rel = _relay_flags(distinct_messages(relay_msgs)).withColumn(
+    rel = relay_msgs.select("*", *_relay_flags()).withColumn(
         "reason", F.when(F.col(NO_KEY), F.lit(NO_KEY)).when(F.col(NO_SERVER), F.lit(NO_SERVER))
     )
     cols = ["msg_id", "topic", "arrived_at", "reason", "value"]
-    out = pub.select(*cols).unionByName(rel.select(*cols))
-    return out.filter(F.col("reason").isNotNull())
+    bad = [distinct_messages(x.filter(F.col("reason").isNotNull()), "msg_id", "arrived_at", "reason", "value") for x in (pub, rel)]
+    return bad[0].unionByName(bad[1]).select(*cols)
 
 
 def redelivered_messages(*logs: DataFrame) -> DataFrame:
@@ -102,7 +94,8 @@ def redelivered_messages(*logs: DataFrame) -> DataFrame:
     return out
 
 
-def _record_ms(topic_col, value_col):
+def record_ms(topic_col: Column, value_col: Column) -> Column:
+    """The record's own time in epoch ms, from a line of either log."""
     parts = pieces(value_col)
     ts = F.when(topic_col == F.lit(RELAY_TOPIC), field(parts, 12)).otherwise(field(parts, 32))
     return whole_number(ts)
@@ -112,12 +105,11 @@ def late_arrival_profile(*logs: DataFrame) -> DataFrame:
     """Per log and arrival hour: how far arrival lags the record's own timestamp."""
     out = None
     for log in logs:
-        msgs = distinct_messages(log)
         arrived = epoch_ms(F.col("arrived_at"))
-        rows = msgs.select(
-            "topic",
+        rows = distinct_messages(
+            log,
             utc_hour_of_ms(arrived).alias("hour"),
-            (arrived - _record_ms(F.col("topic"), F.col("value"))).alias("delay_ms"),
+            (arrived - record_ms(F.col("topic"), F.col("value"))).alias("delay_ms"),
         ).filter(F.col("delay_ms").isNotNull())
         agg = rows.groupBy("topic", "hour").agg(
             F.count(F.lit(1)).alias("n_messages"),
@@ -130,49 +122,12 @@ def late_arrival_profile(*logs: DataFrame) -> DataFrame:
     return out
 
 
-def watermark_late_rows(*logs: DataFrame, delay_ms: int = 600_000) -> DataFrame:
-    """Rows an event-time stream with a watermark would drop, per log.
-
-    The stream runs one micro-batch per arrival minute; after each batch the
-    watermark is the greatest record time seen so far minus ``delay_ms``, and a
-    row whose record time is below the watermark of the batches before it is
-    dropped as too late. Per-minute maxima are a small table (one row per
-    minute), so their running maximum is cheap; traffic then joins it by minute.
-    """
-    out = None
-    for log in logs:
-        msgs = distinct_messages(log)
-        rows = msgs.select(
-            "topic", tick_of(F.col("arrived_at")).alias("tick"), _record_ms(F.col("topic"), F.col("value")).alias("event_ms")
-        )
-        per_tick = rows.groupBy("topic", "tick").agg(F.max("event_ms").alias("_max"))
-        before = Window.partitionBy("topic").orderBy("tick").rowsBetween(Window.unboundedPreceding, -1)
-        marks = per_tick.select("topic", "tick", (F.max("_max").over(before) - F.lit(delay_ms)).alias("watermark_ms"))
-        judged = rows.join(F.broadcast(marks), ["topic", "tick"], "left")
-        late = F.col("event_ms").isNull() | (F.col("event_ms") < F.col("watermark_ms"))
-        agg = judged.groupBy("topic").agg(
-            F.count(F.lit(1)).alias("n_messages"),
-            F.count(F.when(late & F.col("event_ms").isNotNull(), F.lit(1))).alias("n_late"),
-            F.count(F.when(F.col("event_ms").isNull(), F.lit(1))).alias("n_no_time"),
-        )
-        agg = agg.select(
-            "topic",
-            F.lit(delay_ms).cast("long").alias("delay_ms"),
-            "n_messages",
-            "n_late",
-            "n_no_time",
-            (F.col("n_late") / F.col("n_messages")).alias("late_share"),
-        )
-        out = agg if out is None else out.unionByName(agg)
-    return out
-
-
 def tick_counts(*logs: DataFrame) -> DataFrame:
     """Messages per topic and arrival minute, from each topic's first minute to its last, gaps as zero."""
     out = None
     for log in logs:
-        msgs = distinct_messages(log)
-        per_tick = msgs.groupBy("topic", tick_of(F.col("arrived_at")).alias("tick")).agg(
+        msgs = distinct_messages(log, tick_of(F.col("arrived_at")).alias("tick"))
+        per_tick = msgs.groupBy("topic", "tick").agg(
             F.count(F.lit(1)).alias("n_messages")
         )
         span = per_tick.groupBy("topic").agg(F.min("tick").alias("_lo"), F.max("tick").alias("_hi"))

@@ -140,9 +140,9 @@ def device_region_conflicts(publish_msgs: DataFrame) -> DataFrame:
 
 def relay_return_codes(relay_msgs: DataFrame) -> DataFrame:
     """Hourly relay return values per server."""
-    msgs = distinct_messages(relay_msgs)
     parts = pieces(F.col("value"))
-    d = msgs.select(
+    d = distinct_messages(
+        relay_msgs,
         utc_hour_of_ms(epoch_ms(F.col("arrived_at"))).alias("hour"),
         field(parts, 22).alias("relay_ip"),
         field(parts, 9).alias("returnvalue"),
@@ -150,14 +150,15 @@ def relay_return_codes(relay_msgs: DataFrame) -> DataFrame:
     return d.groupBy("hour", "relay_ip", "returnvalue").agg(F.count(F.lit(1)).alias("n_messages"))
 
 
-def _publish_daily(publish_msgs: DataFrame) -> DataFrame:
-    msgs = distinct_messages(publish_msgs)
-    return msgs.select(_day().alias("day"), *publish_columns(F.col("value")))
+def _publish_daily(publish_msgs: DataFrame, *names: str) -> DataFrame:
+    """The UTC day and the named fields of every publish message."""
+    fields = publish_msgs.select("*", F.struct(*publish_columns(F.col("value"))).alias("line"))
+    return distinct_messages(fields, _day().alias("day"), *(F.col(f"line.{name}") for name in names))
 
 
 def bad_share_by_app(publish_msgs: DataFrame) -> DataFrame:
     """Daily share of bad uploads per app and client type, over messages with a rate."""
-    d = _publish_daily(publish_msgs).filter(F.col("rate").isNotNull())
+    d = _publish_daily(publish_msgs, "app_id", "client_type", "rate", "bad").filter(F.col("rate").isNotNull())
     agg = d.groupBy("day", "app_id", "client_type").agg(
         F.count(F.lit(1)).alias("n_all"), F.count(F.when(F.col("bad"), F.lit(1))).alias("n_bad")
     )
@@ -166,7 +167,7 @@ def bad_share_by_app(publish_msgs: DataFrame) -> DataFrame:
 
 def top_bad_devices(publish_msgs: DataFrame, k: int = 20) -> DataFrame:
     """Each day's ``k`` devices with the most bad uploads (ties by device id)."""
-    d = _publish_daily(publish_msgs).filter(F.col("peer_id").isNotNull())
+    d = _publish_daily(publish_msgs, "peer_id", "rate", "bad").filter(F.col("peer_id").isNotNull())
     per_device = d.groupBy("day", "peer_id").agg(
         F.count(F.when(F.col("bad"), F.lit(1))).alias("n_bad"),
         F.count(F.when(F.col("rate").isNotNull(), F.lit(1))).alias("n_all"),
@@ -184,7 +185,7 @@ def health_series(partials: DataFrame, key: str) -> DataFrame:
 
 def approx_distinct_devices_per_region(publish_msgs: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Daily distinct devices per ISP region, estimated with HyperLogLog++ (relative error ``rsd``)."""
-    d = _publish_daily(publish_msgs).filter(F.col("isp_region").isNotNull())
+    d = _publish_daily(publish_msgs, "isp_region", "peer_id").filter(F.col("isp_region").isNotNull())
     return d.groupBy("day", "isp_region").agg(F.approx_count_distinct("peer_id", rsd).alias("n_devices"))
 
 
@@ -194,7 +195,7 @@ def heavy_devices(publish_msgs: DataFrame, share: float = 0.01) -> DataFrame:
     Counts per device are exact (a grouped count combined map-side), which is
     cheaper than a sketch at this key cardinality and never misses a hot key.
     """
-    d = _publish_daily(publish_msgs).filter(F.col("peer_id").isNotNull())
+    d = _publish_daily(publish_msgs, "peer_id").filter(F.col("peer_id").isNotNull())
     per_device = d.groupBy("day", "peer_id").agg(F.count(F.lit(1)).alias("n_messages"))
     per_day = per_device.groupBy("day").agg(F.sum("n_messages").alias("_n"))
     out = per_device.join(per_day, "day")

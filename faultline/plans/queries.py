@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.operators import alerts, quality, traffic
+from faultline.operators import alerts, blame, quality, traffic
 from faultline.operators.cascade import (
     CascadeConfig,
     blamed_rooms,
     blamed_servers,
+    partials_from_detail,
     stage_one,
     stage_rows,
     stage_two,
@@ -27,17 +28,22 @@ from faultline.plans.batch import (
     backfill,
     joined_rows,
     partials_of,
+    publish_tick_span,
     run_diagnosis,
     tick_span,
     verdicts_of,
 )
 from faultline.session import checkpointed, scratch_path
 from faultline.sinks.tables import (
+    DETAIL,
     PARTIALS,
     VERDICTS,
     detail_cells,
     latest_values,
+    read_detail_rows,
+    read_partials,
     table,
+    write_detail,
     write_partials,
 )
 from faultline.sources.logs import source_messages, source_server_lines
@@ -98,9 +104,11 @@ def malformed_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Unusable lines with their reason, for inspection and replay."""
+    """Write unusable lines with their reason to a quarantine table, for inspection and replay."""
     logs = _logs(spark, root)
-    return quality.quarantine(logs.publish, logs.relay)
+    out = table(scratch_path(spark, "quarantine"), "lines")
+    quality.quarantine(logs.publish, logs.relay).write.partitionBy("reason").parquet(out)
+    return spark.read.parquet(out).select("msg_id", "topic", "arrived_at", "reason", "value")
 
 
 def redelivered(spark: SparkSession, root: str) -> DataFrame:
@@ -115,12 +123,6 @@ def arrival_lag(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_arrival_profile(logs.publish, logs.relay)
 
 
-def late_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Rows a watermarked event-time stream would drop, per log."""
-    logs = _logs(spark, root)
-    return quality.watermark_late_rows(logs.publish, logs.relay)
-
-
 def minute_counts(spark: SparkSession, root: str) -> DataFrame:
     """Messages per log and arrival minute, empty minutes included."""
     logs = _logs(spark, root)
@@ -383,18 +385,19 @@ def diagnosis_event_time(spark: SparkSession, root: str) -> DataFrame:
     return verdicts_of(partials_of(_logs(spark, root), DEFAULT, RECORD))
 
 
-def diagnosis_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Recompute the verdicts of a tick range from the stored partials.
+def diagnosis_backfill(
+    spark: SparkSession, root: str, first_tick: int | None = None, last_tick: int | None = None
+) -> DataFrame:
+    """Recompute the verdicts of ticks ``first_tick .. last_tick`` in tables that a whole run has filled.
 
-    The range is the four hours starting at the midpoint of the data; the job
-    writes the partials, then replaces only that range in the verdict table.
+    Only that range of the stored verdicts is replaced. Without bounds it is the four hours
+    from the midpoint of the data on.
     """
-    partials = partials_of(_logs(spark, root))
     out = scratch_path(spark, "backfill")
-    lo, hi = tick_span(partials)
-    write_partials(partials, table(out, PARTIALS), lo, hi)
-    first = (lo + hi) // 2
-    last = min(hi, first + 239)
+    run_diagnosis(spark, _logs(spark, root), out)
+    lo, hi = tick_span(read_partials(spark, table(out, PARTIALS)))
+    first = (lo + hi) // 2 if first_tick is None else first_tick
+    last = min(hi, first + 239) if last_tick is None else last_tick
     return backfill(spark, table(out, PARTIALS), table(out, VERDICTS), first, last, DEFAULT, table(out, "alerts"))
 
 
@@ -444,6 +447,37 @@ def room_impact(spark: SparkSession, root: str) -> DataFrame:
     return alerts.room_alert_impact(v, partials)
 
 
+def device_blame(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and ISP region, the shares of devices blamed alone and with their region."""
+    *_, two = _stage_two(spark, root)
+    return blame.device_blame_share(two.stats().select("tick", F.col("peer_id").alias("member"), "grp"), two.verdicts())
+
+
+def flapping_servers(spark: SparkSession, root: str) -> DataFrame:
+    """Servers whose verdicts switch between server and room within an hour."""
+    _, _, _, one = _stage_one(spark, root)
+    stats = one.stats().select("tick", F.col("relay_ip").alias("member"), "d_all")
+    return blame.server_flapping(stats, one.verdicts())
+
+
+def late_arrival_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts that exist, or are missing, only because messages arrived late."""
+    return blame.verdict_drift(_verdicts(spark, root), checkpointed(diagnosis_event_time(spark, root)))
+
+
+def threshold_alerts(
+    spark: SparkSession, root: str, thresholds: tuple[float, ...] = (0.4, 0.5, 0.6, 0.8)
+) -> DataFrame:
+    """How many alerts other bad-rate thresholds would give. The logs are correlated once for all of them."""
+    logs, out = _logs(spark, root), table(scratch_path(spark, "thresholds"), DETAIL)
+    first, last = publish_tick_span(logs)
+    write_detail(joined_rows(logs), out, first, last)
+    detail = read_detail_rows(spark, out)
+    at = lambda limit: checkpointed(verdicts_of(checkpointed(partials_from_detail(detail, limit)), DEFAULT))
+    found = {limit: at(limit) for limit in {*thresholds, DEFAULT.threshold}}
+    return blame.threshold_impact({limit: found[limit] for limit in thresholds}, found[DEFAULT.threshold])
+
+
 def verdict_preview(spark: SparkSession, root: str) -> DataFrame:
     """The first ten verdicts per minute and kind, as the console preview shows them."""
     return alerts.preview(_verdicts(spark, root))

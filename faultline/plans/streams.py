@@ -15,9 +15,11 @@ from faultline.session import scratch_path
 from faultline.sinks.tables import PARTIALS, read_alert_tables, read_detail, read_partials, table
 from faultline.sources.logs import table_path
 from faultline.streaming.diagnosis import DiagnosisStream
-from faultline.streaming.replay import arrival_bounds, write_slices
+from faultline.streaming.lateness import messages_in_time, watermark_late_rows
+from faultline.streaming.replay import arrival_bounds, slice_files, write_slices
 
 SLICES = 3
+LATENESS_SLICES = 12
 
 
 def _stream(spark: SparkSession, root: str, slices: int = SLICES) -> tuple[DiagnosisStream, LogTables, tuple[int, int]]:
@@ -29,7 +31,7 @@ def _stream(spark: SparkSession, root: str, slices: int = SLICES) -> tuple[Diagn
         relay_dir=table(work, "in_relay"),
         inventory_path=table_path(root, "server_lines"),
         out=table(work, "out"),
-        max_files_per_trigger=1,
+        max_files_per_trigger=slice_files(spark),
     )
     return job, logs, arrival_bounds(logs.publish, logs.relay)
 
@@ -76,7 +78,20 @@ def restarted_stream_verdicts(spark: SparkSession, root: str) -> DataFrame:
     write_slices(logs.publish, job.publish_dir, bounds, half, SLICES - 1, SLICES)
     write_slices(logs.relay, job.relay_dir, bounds, half, SLICES - 1, SLICES)
     restarted = DiagnosisStream(
-        spark, job.publish_dir, job.relay_dir, job.inventory_path, job.out, max_files_per_trigger=1
+        spark, job.publish_dir, job.relay_dir, job.inventory_path, job.out, max_files_per_trigger=slice_files(spark)
     )
     restarted.run_to_end()
     return restarted.verdicts().filter(F.col("tick").isNotNull())
+
+
+def late_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that a watermarked stream drops as too late for their minute, per log."""
+    logs = LogTables.read(spark, root)
+    bounds = arrival_bounds(logs.publish, logs.relay)
+    reports = []
+    for log in (logs.publish, logs.relay):
+        work = scratch_path(spark, "lateness")
+        write_slices(log, table(work, "in"), bounds, 0, LATENESS_SLICES - 1, LATENESS_SLICES)
+        kept = messages_in_time(spark, table(work, "in"), work, files_per_trigger=slice_files(spark))
+        reports.append(watermark_late_rows(log, kept))
+    return reports[0].unionByName(reports[1])

@@ -22,7 +22,7 @@ reads of a tick window prune on both bounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultline.functions.fields import DETAIL_FIELDS
@@ -144,7 +144,7 @@ def replace_alert_tables(verdicts: DataFrame, tick: int, root: str) -> None:
     rows = snapshot(verdicts, tick)
     for name in ALERT_TABLES:
         part = rows.filter(F.col("alert_table") == F.lit(name)).select("row_key", "subject")
-        part.coalesce(1).write.mode("overwrite").parquet(table(root, name))
+        part.write.mode("overwrite").parquet(table(root, name))
 
 
 def read_alert_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -167,11 +167,13 @@ def latest_values(rows: DataFrame) -> DataFrame:
 
     Latest means the highest tick, then the greatest row comparing the 42
     values in column order (byte order of UTF-8, which is code-point order;
-    null lowest). A declarative ``max_by`` aggregate, combined map-side.
+    null lowest). Rows are shuffled by key and sorted once; the last row of a key then
+    carries every column's last value.
     """
-    order = F.struct("tick", *DETAIL_FIELDS)
-    picks = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c) for c in DETAIL_FIELDS]
-    return rows.groupBy("row_key").agg(F.max("tick").alias("tick"), *picks)
+    order = Window.partitionBy("row_key").orderBy("tick", *DETAIL_FIELDS)
+    latest = [F.last(c, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias(c) for c in DETAIL_FIELDS]
+    merged = rows.select("row_key", "tick", *latest, F.lead(F.lit(1)).over(order).alias("_later"))
+    return merged.filter(F.col("_later").isNull()).drop("_later")
 
 
 def read_detail_rows(spark: SparkSession, path: str, first: int | None = None, last: int | None = None) -> DataFrame:

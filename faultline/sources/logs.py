@@ -8,7 +8,7 @@ batch replay and Structured Streaming.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType,
@@ -89,12 +89,13 @@ def kafka_messages(spark: SparkSession, bootstrap_servers: str, topics: str, sta
     )
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
+def distinct_messages(messages: DataFrame, *columns: Column) -> DataFrame:
     """One row per message (topic, partition, offset): whole-row repeats collapse.
 
-    Lines resent under a new offset stay separate messages.
+    Lines resent under a new offset stay separate messages. Reports name the ``columns``
+    they need, so that only those are shuffled to find the repeats, not the raw lines.
     """
-    return messages.dropDuplicates(MESSAGE_IDENTITY)
+    return messages.select(*MESSAGE_IDENTITY, *(columns or ("msg_id", "arrived_at", "value"))).distinct()
 
 
 def with_tick(messages: DataFrame) -> DataFrame:

@@ -2,14 +2,14 @@
 
 To re-run history through the live job (after a fix, or to rebuild its
 tables), the stored messages are written back as a sequence of files in
-arrival order, one slice of arrival time per file, into the folders the
-file-stream source watches. The stream then takes them up in order, one or
-more per micro-batch, as it would take them from the broker.
+arrival order, one slice of arrival time after the other, into the folders the
+file-stream source watches. A slice has ``slice_files`` files, one per writing task,
+and a stream that reads as many files per micro-batch takes up about one slice each time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.functions.fields import epoch_ms
@@ -29,6 +29,11 @@ def arrival_bounds(*logs: DataFrame) -> tuple[int, int]:
     return lo, hi
 
 
+def slice_files(spark: SparkSession) -> int:
+    """Files per slice: as many as tasks can write at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def write_slices(log: DataFrame, folder: str, bounds: tuple[int, int], first: int, last: int, slices: int) -> None:
     """Append arrival-time slices ``first .. last`` (of ``slices``) of ``log`` to ``folder``, one write per slice."""
     lo, hi = bounds
@@ -37,4 +42,4 @@ def write_slices(log: DataFrame, folder: str, bounds: tuple[int, int], first: in
     tagged = log.withColumn("_slice", slice_of)
     for i in range(first, last + 1):
         part = tagged.filter(F.col("_slice") == F.lit(i)).drop("_slice")
-        part.coalesce(1).write.mode("append").parquet(folder)
+        part.repartition(slice_files(log.sparkSession)).write.mode("append").parquet(folder)
