@@ -67,5 +67,20 @@ def test_classes_equal_all_pairs(spark):
     assert found[904] == 903 and found[902] == 902
 
 
+def test_large_class_with_loosely_related_texts(spark):
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(100)]
+    rows = {}
+    for key in range(120):
+        text = list(base) + ["again and again and again"] * (key % 3)
+        for _ in range(rng.choice([0, 1, 1, 2, 3, 4, 5])):
+            text[rng.randrange(100)] = rng.choice(["same", f"y{rng.randrange(10**6)}"])
+        rows[key] = " ".join(text[: rng.choice([100, 106, 85])])
+    table = spark.createDataFrame([(key, text, 0, None) for key, text in rows.items()], SCHEMA).repartition(3)
+    expected = exact_classes(rows)
+    assert 3 < len(set(expected.values())) < 100
+    assert {row.doc_id: row.class_id for row in near_duplicate_classes(table).collect()} == expected
+
+
 def test_empty_table(spark):
     assert near_duplicate_classes(spark.createDataFrame([], SCHEMA), params=NearDuplicates()).collect() == []
