@@ -101,11 +101,5 @@ def inventory_versions(lines: DataFrame) -> DataFrame:
     return versions.withColumn("to_tick", F.lead("from_tick").over(order))
 
 
-def servers_with_validity(lines: DataFrame) -> DataFrame:
-    """Decoded inventory lines tagged with the tick range in which their version is in force."""
-    versions = inventory_versions(lines).select("file_version", "from_tick", "to_tick")
-    return decode_servers(lines).join(versions, "file_version")
-
-
 def in_force(tick: Column, from_tick: Column, to_tick: Column) -> Column:
     return (tick >= from_tick) & (to_tick.isNull() | (tick < to_tick))

@@ -246,7 +246,7 @@ def inventory_history(server_lines: DataFrame) -> DataFrame:
         .filter(F.col("server_machine_room").isNotNull())
         .select("file_version", "relay_ip", "server_machine_room")
         .distinct()
-        .join(F.broadcast(versions), "file_version")
+        .join(broadcast_if_small(versions), "file_version")
     )
     island = Window.partitionBy("relay_ip", "server_machine_room").orderBy("_seq")
     runs = pairs.withColumn("_island", F.col("_seq") - F.row_number().over(island))

@@ -23,6 +23,7 @@ from faultline.operators.cascade import (
 )
 from faultline.operators.correlate import RECORD, correlate, join_publish_relay, join_relay_server
 from faultline.operators.decode import decode_publish, decode_relay, decode_servers
+from faultline.operators.joins import broadcast_if_small
 from faultline.plans.batch import (
     LogTables,
     backfill,
@@ -350,8 +351,8 @@ def excluded(spark: SparkSession, root: str) -> DataFrame:
     v1 = checkpointed(one.verdicts())
     rooms = blamed_rooms(v1).withColumn("by_room", F.lit(True))
     servers = blamed_servers(v1).withColumn("by_server", F.lit(True))
-    w = one.windows.join(F.broadcast(rooms), ["tick", "server_machine_room"], "left")
-    w = w.join(F.broadcast(servers), ["tick", "relay_ip"], "left")
+    w = one.windows.join(broadcast_if_small(rooms), ["tick", "server_machine_room"], "left")
+    w = w.join(broadcast_if_small(servers), ["tick", "relay_ip"], "left")
     w = w.withColumn("by_room", F.coalesce("by_room", F.lit(False))).withColumn(
         "by_server", F.coalesce("by_server", F.lit(False))
     )
