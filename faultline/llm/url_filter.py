@@ -140,7 +140,7 @@ def judged_urls(pages: DataFrame, rules: dict[str, str], params: UrlFilter = Url
     tokens = staging.keep(hosts.join(tokens, "host", "left").withColumn("unwanted", F.coalesce("unwanted", F.lit(False))), "tokens")
 
     bucket = lambda kind, word: F.pmod(F.xxhash64(F.lit(kind), word), F.lit(params.buckets)).cast("int")
-    in_path = F.filter(F.split(F.lower("path"), "[^\\\\p{L}]+"), lambda word: word != "")
+    in_path = F.filter(F.split(F.lower("path"), r"[^\p{L}]+"), lambda word: word != "")
     in_path = F.transform(in_path, lambda word: bucket("path", word))
     in_host = F.coalesce(F.transform("words", lambda word: bucket("host", word)), F.array().cast("array<int>"))
     rows = urls.join(tokens.select("host", "unwanted", in_host.alias("in_host")), "host")

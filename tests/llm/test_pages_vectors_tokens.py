@@ -35,6 +35,16 @@ def test_url_verdicts(spark):
     assert url_filter.judged_urls(table.limit(0), RULES).count() == 0
 
 
+def test_words_of_the_path_decide(spark):
+    # made-up addresses; a host of digits has no words of its own
+    urls = [(i, f"http://casino{i}.example/roulette/{i}") for i in range(20)]
+    urls += [(i, f"http://garden{i}.example/tomatoes/{i}") for i in range(20, 40)]
+    urls += [(40, "http://192.0.2.7/Roulette/1"), (41, "http://192.0.2.7/tomatoes/1")]
+    table = spark.createDataFrame([(*row, "garden") for row in urls], "page_id long, url string, html string")
+    rows = {row.page_id: row.verdict for row in url_filter.judged_urls(table, RULES).collect()}
+    assert (rows[40], rows[41]) == ("block", "allow")
+
+
 def test_names_split_into_the_likeliest_words():
     costs = {"cheap": 3.0, "pills": 4.0, "heap": 3.5, "pill": 4.0}
     assert url_filter.split_name("cheappillsq", costs, 9.0, 24) == ["cheap", "pills", "q"]
