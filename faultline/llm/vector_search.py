@@ -67,7 +67,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, params: MultiInde
     """``(query_id, rank, vec_id, score)``: the largest inner products found for each query.
 
     Both tables have ``(vec_id, embedding)``. A query is never its own neighbour; ties go to
-    the smaller id. Vectors that are null, all zero, hold a null or non-finite component or
+    the smaller id. A query whose row repeats is searched once; of several vectors under one
+    query id, the smallest counts. Vectors that are null, all zero, hold a null or non-finite component or
     differ in length from most take no part. Where vectors repeat, only as many of the
     smallest ids as a result can show are kept. An empty table gives an empty result.
     """
@@ -123,7 +124,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, params: MultiInde
             yield batch.assign(cells=cells)
 
     part = F.create_map(*(F.lit(x) for pair in blocks.items() for x in pair))
-    asked = clean(queries).where(F.size("vector") == size).mapInPandas(visit, "vec_id long, vector array<double>, cells array<int>")
+    asked = clean(queries).where(F.size("vector") == size).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    asked = asked.mapInPandas(visit, "vec_id long, vector array<double>, cells array<int>")
     asked = asked.select("vec_id", "vector", F.explode("cells").alias("cell"))
     asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), part[F.col("cell")] - 1)))
     stored = indexed.withColumn("block", F.pmod(F.xxhash64("vector"), part[F.col("cell")]).cast("int"))

@@ -97,6 +97,15 @@ def test_vector_search_recall_and_odd_vectors(spark, data_dir):
     assert vector_search.nearest_neighbours(table.limit(0), table).count() == 0
 
 
+def test_repeated_queries_are_searched_once(spark):
+    vectors = np.random.default_rng(6).normal(size=(60, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    once = table.where("vec_id < 3")
+    found = vector_search.nearest_neighbours(table, once.union(once)).orderBy("query_id", "rank").collect()
+    assert found == vector_search.nearest_neighbours(table, once).orderBy("query_id", "rank").collect()
+    assert len({(row.query_id, row.vec_id) for row in found}) == len(found) == 60
+
+
 def fewest_tokens(word, scores, unknown):
     """Best (score, -tokens) over all divisions of a word, by recursion."""
     if not word:
