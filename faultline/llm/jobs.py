@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.llm import quality_rules, subword_classifier
+from faultline.llm.components import components
 from faultline.llm.mixing import Mix, mixed
 from faultline.llm.near_duplicates import near_duplicate_classes
 from faultline.llm.packing import Packing, packed
@@ -89,22 +90,52 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_key() -> Column:
+    """A code for an id with its text: rows that repeat both are one document, also where the id is null."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _lengths(docs: DataFrame) -> DataFrame:
+    """What packing needs of each document; texts equal but for case and white space are ``duplicates``."""
+    content = F.xxhash64(F.translate(F.lower("text"), BLANKS, ""))
+    return docs.select(
+        F.col("doc_id").alias("id"),
+        word_count(F.col("text")).alias("length"),
+        "source",
+        content.alias("duplicates"),
+        document_key().alias("key"),
+    )
+
+
 def document_packing(docs: DataFrame) -> DataFrame:
     """Where the words of each document stand in the training sequences.
 
-    Texts that are equal but for case and white space, copies made by the mix included, count
-    as duplicates and are kept apart.
+    For documents without near-duplicates: only texts that are equal but for case and white
+    space, such as copies made by the mix, are kept apart.
     """
-    content = F.xxhash64(F.translate(F.lower("text"), BLANKS, ""))
-    rows = docs.select(
-        F.col("doc_id").alias("id"), word_count(F.col("text")).alias("length"), "source", content.alias("duplicates")
-    )
-    return packed(rows, Packing(), Staging(docs.sparkSession, "packing")).withColumnRenamed("id", "doc_id")
+    return packed(_lengths(docs), Packing(), Staging(docs.sparkSession, "packing")).withColumnRenamed("id", "doc_id")
+
+
+def duplicate_clusters(docs: DataFrame, staging: Staging) -> DataFrame:
+    """``(id, length, source, duplicates)``, with exact and near copies of a text in one cluster.
+
+    Near-duplicate classes are joined where they hold texts that are equal but for case and white
+    space, which near-duplicates compare more strictly.
+    """
+    classes = near_duplicate_classes(docs.select(document_key().alias("key"), "text"), "key")
+    rows = staging.keep(_lengths(docs).join(classes, "key"), "classes")
+    equal = rows.where("length > 0").groupBy("duplicates").agg(F.min("class_id").alias("a"), F.max("class_id").alias("z"))
+    links = rows.join(equal.where("a < z"), "duplicates").where("a < class_id").select("a", F.col("class_id").alias("b"))
+    roots = components(links, staging, "roots").toDF("class_id", "root")
+    rows = rows.join(roots, "class_id", "left")
+    return rows.select("id", "length", "source", F.coalesce("root", "class_id").alias("duplicates"))
 
 
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into training sequences."""
-    return document_packing(_table(spark, folder, "documents"))
+    """All documents packed into training sequences, with exact and near copies kept apart."""
+    staging = Staging(spark, "packing")
+    rows = duplicate_clusters(_table(spark, folder, "documents"), staging)
+    return packed(rows, Packing(), staging).withColumnRenamed("id", "doc_id")
 
 
 #: Domains and path starts that are decided without a model.

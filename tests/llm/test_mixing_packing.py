@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import pytest
 
+from faultline.llm import jobs
 from faultline.llm.mixing import Mix, mixed, source_targets
 from faultline.llm.packing import Packing, best_fit, packed
 from faultline.llm.staging import Staging
@@ -70,6 +71,19 @@ def test_packing_keeps_every_word_and_every_constraint(spark):
         assert len({row.id for row in pieces}) == len(pieces) or len({r[3] for r in rows if r[0] == pieces[0].id}) > 1
 
 
+def test_near_copies_never_share_a_sequence(spark, scratch):
+    # made-up texts: copies with one word changed, in capitals, and without blanks
+    words = [f"word{i}" for i in range(100)]
+    texts = [" ".join([*words[:50], f"other{i}", *words[51:]]) for i in range(4)]
+    texts += [texts[0].upper(), "é É " + "ab cd", "É é " + "abc d", "something else"]
+    rows = [(i, text, f"source {i}") for i, text in enumerate(texts)] + [(None, texts[0], "none")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    place = {row.doc_id: row.sequence for row in jobs.sequence_packing(spark, scratch).collect()}
+    assert len(place) == len(rows)
+    assert len({place[i] for i in (0, 1, 2, 3, 4, None)}) == 6
+    assert place[5] != place[6]
+
+
 def test_empty_tables(spark):
     sizes = spark.createDataFrame([], "id long, source string, size long")
     assert mixed(sizes, Mix(), Staging(spark, "test")).collect() == []
