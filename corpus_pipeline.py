@@ -24,16 +24,27 @@ def quality_policy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near-duplicates."""
-    first = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id").select(docs.columns)
+    """Keep the document with the smallest id of each class of near-duplicates, and one row of it.
+
+    A document without an id is kept where no other of its class has one.
+    """
+    keyed = docs.withColumn("_key", jobs.document_key())
+    classes = near_duplicate_classes(keyed, "_key")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key")
+    first = keyed.select("_key", "doc_id").join(classes, "_key").groupBy("class_id").agg(F.min(order).alias("first"))
+    return keyed.join(first.select("first._key"), "_key").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their target weights."""
-    copies = jobs.document_mix(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("_copy")
-    return docs.join(copies, "doc_id").select(*docs.columns, repeated).drop("_copy")
+    """Repeat or leave out documents so that the sources meet their target weights.
+
+    Equal rows are told apart by nothing, so one of them stands for the copies of all.
+    """
+    rows = docs.withColumn("_row", F.struct(F.col("doc_id"), F.xxhash64(*docs.columns).alias("code")))
+    mix = jobs.document_mix(rows.drop("doc_id").withColumnRenamed("_row", "doc_id"))
+    copies = mix.groupBy(F.col("doc_id").alias("_row")).agg(F.sum("copies").alias("_copies")).where("_copies > 0")
+    repeated = F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))).alias("_copy")
+    return rows.join(copies, "_row").dropDuplicates(["_row"]).select(*docs.columns, repeated).drop("_copy")
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
