@@ -33,13 +33,16 @@ def open_path(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
 
 
-def record(page_id: int, url: str | None, date: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One record: a response, or a revisit of the record that holds the same payload."""
+def record(page_id: int | None, url: str | None, date: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+    """One record: a response, or a revisit of the record that holds the same payload.
+
+    The record of a page without an id is named by a random UUID.
+    """
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = head if refers_to is not None else head + payload
     fields = [
         ("WARC-Type", "response" if refers_to is None else "revisit"),
-        ("WARC-Record-ID", f"<urn:page:{page_id}>"),
+        ("WARC-Record-ID", f"<urn:uuid:{uuid.uuid4()}>" if page_id is None else f"<urn:page:{page_id}>"),
         ("WARC-Date", date),
         ("WARC-Target-URI", None if url is None else re.sub(r"[\r\n]+", "%0A", url)),
         ("WARC-Payload-Digest", f"sha1:{digest}"),
@@ -147,7 +150,8 @@ def read_records(index: DataFrame) -> DataFrame:
 
     Returns ``(page_id, url, record_type, payload_bytes, payload_digest, refers_to)``. Size and
     digest of a response are those of the payload read; a revisit has them in its headers. A
-    payload that does not match its digest raises an error.
+    payload that does not match its digest raises an error. Records not named after a page have
+    a null ``page_id``.
     """
     page = re.compile("<urn:page:(-?[0-9]+)>")
 
@@ -168,9 +172,9 @@ def read_records(index: DataFrame) -> DataFrame:
                     raise ValueError(f"{path} is damaged at {offset}")
                 of = page.match(fields.get("warc-refers-to", ""))
                 key = page.match(fields["warc-record-id"])
-                found.append((int(key[1]), fields.get("warc-target-uri"), fields["warc-type"], size, digest, of and int(of[1])))
+                found.append((key and int(key[1]), fields.get("warc-target-uri"), fields["warc-type"], size, digest, of and int(of[1])))
             columns = ["page_id", "url", "record_type", "payload_bytes", "payload_digest", "refers_to"]
-            yield pd.DataFrame(found, columns=columns).astype({"refers_to": "Int64"})
+            yield pd.DataFrame(found, columns=columns, dtype=object).astype({"page_id": "Int64", "refers_to": "Int64"})
 
     return index.mapInPandas(
         read, "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long"
@@ -182,14 +186,15 @@ def archived(pages: DataFrame, staging: Staging, date: str, shared_from: int = 1
 
     Of the pages with equal payloads of at least ``shared_from`` bytes, the one with the largest
     id is stored and the others refer to it. A null page is an empty payload; a null URL is
-    left out of the record. Ids are unique and not null.
+    left out of the record. Every row gives one record, also where rows repeat or ids are null;
+    only a page with an id is referred to.
     """
     html = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", html.cast("binary").alias("payload"), F.sha1(html).alias("digest"))
     keys = pages.select("page_id", F.sha1(html).alias("digest"), F.octet_length(html).alias("n")).where(F.col("n") >= shared_from)
     holders = keys.groupBy("digest").agg(F.max("page_id").alias("holder"), F.count("*").alias("n")).where("n > 1").drop("n")
-    revisits = keys.join(holders, "digest").where("page_id <> holder").select("page_id", F.col("holder").alias("refers_to"))
-    rows = rows.join(revisits, "page_id", "left")
+    refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("holder")), F.col("holder"))
+    rows = rows.join(holders, "digest", "left").withColumn("refers_to", refers_to)
     monolithic = staging.keep(write_archives(rows, staging.folder("streams"), date), "stream-list")
     spread = monolithic.repartition(max(1, monolithic.count()))
     index = staging.keep(normalise(spread, staging.folder("archives")), "archive-index")

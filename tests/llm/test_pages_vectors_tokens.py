@@ -3,6 +3,7 @@ import hashlib
 import io
 import math
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -60,6 +61,22 @@ def test_archives_round_trip(spark):
     assert warc.archived(table.limit(0), Staging(spark, "test"), "2026-01-01T00:00:00Z").count() == 0
 
 
+def test_archives_keep_repeated_rows_and_null_ids(spark):
+    large, other = "x" * 2000, "y" * 2000
+    pages = [(1, "http://a/", large)] * 3 + [(2, "http://b/", large)] * 2 + [(None, "http://c/", large)]
+    pages += [(None, "http://d/", other)] * 2 + [((1 << 60) + 1, "http://e/", "z")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    rows = warc.archived(table, Staging(spark, "test"), "2026-01-01T00:00:00Z").collect()
+    found = Counter((row.page_id, row.url, row.record_type, row.refers_to) for row in rows)
+    assert found == {
+        (1, "http://a/", "revisit", 2): 3,
+        (2, "http://b/", "response", None): 2,
+        (None, "http://c/", "revisit", 2): 1,
+        (None, "http://d/", "response", None): 2,
+        ((1 << 60) + 1, "http://e/", "response", None): 1,
+    }
+
+
 def test_broken_archive_is_an_error():
     whole = warc.record(1, "http://a/", "2026-01-01T00:00:00Z", b"body\r\n\r\nmore", "0", None)
     assert [fields["warc-record-id"] for _, fields, _ in warc.records(gzip.GzipFile(fileobj=io.BytesIO(gzip.compress(whole * 2))))] == ["<urn:page:1>"] * 2
