@@ -28,20 +28,23 @@ class Packing:
     batch: int = 4096
 
 
-def best_fit(lengths: list[int], conflicts: list[int], capacity: int) -> list[tuple[int, int]]:
+def best_fit(
+    lengths: list[int], conflicts: list[int], capacity: int, seats: list[int] | None = None
+) -> list[tuple[int, int]]:
     """The bin and the offset in it for every item, none longer than ``capacity``.
 
-    ``conflicts`` are bitmaps: items that share a bit never share a bin. Items are placed in
+    ``conflicts`` are bitmaps: items that share a bit never share a bin. ``seats`` are bitmaps
+    of other bits: an item takes one of its seats that is free in the bin. Items are placed in
     the given order. Open bins are kept in order of their room; the search starts at the
-    least room that suffices and goes on until a bin without a common bit turns up.
+    least room that suffices and goes on until a bin without a conflict turns up.
     """
     places, held = [], []
     rooms: list[int] = []
     bins_with = defaultdict(list)
-    for length, bits in zip(lengths, conflicts):
+    for length, bits, own in zip(lengths, conflicts, seats or [0] * len(lengths)):
         chosen, room = len(held), capacity
         for candidate in rooms[bisect_left(rooms, length) :]:
-            free = next((b for b in bins_with[candidate] if not held[b] & bits), None)
+            free = next((b for b in bins_with[candidate] if not held[b] & bits and (not own or held[b] & own != own)), None)
             if free is not None:
                 chosen, room = free, candidate
                 bins_with[room].remove(free)
@@ -50,7 +53,8 @@ def best_fit(lengths: list[int], conflicts: list[int], capacity: int) -> list[tu
                 break
         else:
             held.append(0)
-        held[chosen] |= bits
+        vacant = own & ~held[chosen]
+        held[chosen] |= bits | (vacant & -vacant)
         places.append((chosen, capacity - room))
         if room > length:
             if not bins_with[room - length]:
@@ -59,20 +63,12 @@ def best_fit(lengths: list[int], conflicts: list[int], capacity: int) -> list[tu
     return places
 
 
-def _bitmaps(sources: list, groups: list, per_source: int) -> list[int]:
-    """A bit for each turn within a source, and one for each group with several members."""
-    bits: dict = {}
-    seen: Counter = Counter()
-    members = Counter(groups)
-    maps = []
-    for source, group in zip(sources, groups):
-        turn = ("source", source, seen[source] % per_source)
-        seen[source] += 1
-        own = 1 << bits.setdefault(turn, len(bits))
-        if members[group] > 1:
-            own |= 1 << bits.setdefault(("group", group), len(bits))
-        maps.append(own)
-    return maps
+def _bitmaps(sources: list, groups: list, per_source: int) -> tuple[list[int], list[int]]:
+    """For every item a bit for its group, if that has several members, and the seats of its source."""
+    places = {source: i * per_source for i, source in enumerate(dict.fromkeys(sources))}
+    shared = (group for group, n in Counter(groups).items() if n > 1)
+    bits = {group: 1 << i for i, group in enumerate(shared, len(places) * per_source)}
+    return [bits.get(group, 0) for group in groups], [((1 << per_source) - 1) << places[source] for source in sources]
 
 
 def packed(docs: DataFrame, packing: Packing, staging: Staging) -> DataFrame:
@@ -96,7 +92,8 @@ def packed(docs: DataFrame, packing: Packing, staging: Staging) -> DataFrame:
         tail = batch[batch["rest"] > 0]
         groups = [g if pd.notna(g) else ("alone", i) for i, g in enumerate(tail["duplicates"])]
         sources = [s if pd.notna(s) else None for s in tail["source"]]
-        places = best_fit(tail["rest"].tolist(), _bitmaps(sources, groups, packing.per_source), packing.capacity)
+        conflicts, seats = _bitmaps(sources, groups, packing.per_source)
+        places = best_fit(tail["rest"].tolist(), conflicts, packing.capacity, seats)
         bins, at = np.array(places, dtype=np.int64).reshape(-1, 2).T
         used = int(bins.max()) + 1 if len(bins) else 0
         order = np.repeat(np.arange(len(batch)), whole)

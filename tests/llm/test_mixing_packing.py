@@ -52,6 +52,13 @@ def test_best_fit_picks_the_tightest_bin_without_conflict():
     assert best_fit([6, 7, 8, 2], [1, 1, 3, 2], 10) == [(0, 0), (1, 0), (2, 0), (1, 7)]
 
 
+def test_a_sequence_takes_any_documents_of_a_source_up_to_the_limit(spark):
+    rows = [(1, 7, "a", None), (2, 6, "a", None), (3, 1, "a", None), (4, 1, "a", None), (5, 1, "a", None)]
+    table = spark.createDataFrame(rows, "id long, length long, source string, duplicates long")
+    place = {row.id: row.sequence for row in packed(table, Packing(capacity=10, per_source=2), Staging(spark, "test")).collect()}
+    assert place[3] == place[1] and place[4] == place[2] and place[5] not in (place[1], place[2])
+
+
 def test_packing_keeps_every_word_and_every_constraint(spark):
     rng = random.Random(4)
     rows = [(i // 2, rng.choice([0, 3, 50, 99, 100, 101, 730]), rng.choice(["a", "a", "b", None]), rng.randrange(40)) for i in range(900)]
