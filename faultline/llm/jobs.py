@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from faultline.llm import quality_rules, subword_classifier
 from faultline.llm.components import components
+from faultline.llm.merkle import digest, folded, manifest
 from faultline.llm.mixing import Mix, mixed
 from faultline.llm.near_duplicates import near_duplicate_classes
 from faultline.llm.packing import Packing, packed
@@ -168,3 +169,28 @@ def training_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token sequences in training order; one row per sequence written."""
     staging = Staging(spark, "shards")
     return write_shards(_table(spark, folder, "documents"), staging.folder("tokens"), staging)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in the manifest, and whether a copy that has been tampered with gives itself away.
+
+    In every fifth copy, by checksum of the id, the capitals A-Z of the text have been lowered.
+    """
+    docs = _table(spark, folder, "documents")
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    copy = F.when(held_out(F.col("doc_id")), digest(*fields, F.translate("text", capitals, capitals.lower())))
+    leaves = docs.select(
+        F.col("source").alias("group"), F.col("doc_id").alias("order"), digest(*fields, "text").alias("digest"), copy.alias("copy")
+    )
+    rows = manifest(leaves, Staging(spark, "manifest"))
+    siblings = F.array_join(F.transform("proof", lambda run: F.concat(run["before"], run["after"])), "")
+    rows = rows.select(
+        F.col("order").alias("doc_id"),
+        F.col("digest").alias("leaf"),
+        "subroot",
+        "root",
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        folded(F.coalesce("copy", "digest"), F.col("proof")).alias("folded_root"),
+    )
+    return rows.withColumn("verified", F.col("folded_root") == F.col("root"))
