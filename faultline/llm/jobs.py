@@ -14,6 +14,7 @@ from faultline.llm.mixing import Mix, mixed
 from faultline.llm.near_duplicates import near_duplicate_classes
 from faultline.llm.packing import Packing, packed
 from faultline.llm.staging import Staging
+from faultline.llm.token_alignment import aligned, link_scores
 from faultline.llm.token_counts import piece_scores, token_counts
 from faultline.llm.token_shards import write_shards
 from faultline.llm.url_filter import judged_urls
@@ -194,3 +195,15 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
         folded(F.coalesce("copy", "digest"), F.col("proof")).alias("folded_root"),
     )
     return rows.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, and how usual its links are."""
+    staging = Staging(spark, "alignment")
+    docs = _table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
+    found = aligned(docs, staging).withColumn("groups", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise(""))
+    found = staging.keep(found.withColumn("row", F.monotonically_increasing_id()), "aligned")
+    scores = link_scores(found.select("row", "a", "b", "times"), staging)
+    rows = found.select("row", "id", "n_a", "n_b", "n_groups", "groups").join(scores, "row", "left")
+    sums = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("n_links", "n_best", "count_sum")]
+    return rows.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", *sums, F.col("groups").alias("groups_sha256"))
