@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -95,14 +96,21 @@ class Aligner:
         a, b = [self.a[i] for i in x], [self.b[i] for i in y]
         if b"".join(a) != data or b"".join(b) != data:
             return "", (0, 0, 0, 1), b""
-        ends_a, ends_b = np.cumsum([len(t) for t in a]), np.cumsum([len(t) for t in b])
-        cuts = np.intersect1d(ends_a, ends_b)
-        groups, links, i, j = [], [], 0, 0
-        for k, m in zip((np.searchsorted(ends_a, cuts) + 1).tolist(), (np.searchsorted(ends_b, cuts) + 1).tolist()):
-            groups.append(f"{','.join(map(str, x[i:k]))}|{','.join(map(str, y[j:m]))}")
-            links += [number for one in x[i:k] for other in y[j:m] for number in (one, other)]
-            i, j = k, m
-        return ";".join(groups), (len(x), len(y), len(groups), 0), np.array(links, dtype="<u4").tobytes()
+        groups, links = [], array("I")
+        i = j = from_i = from_j = end_a = end_b = 0
+        while i < len(a):
+            end_a += len(a[i])
+            i += 1
+            while end_b < end_a:
+                end_b += len(b[j])
+                j += 1
+            if end_a == end_b:
+                groups.append(f"{','.join(map(str, x[from_i:i]))}|{','.join(map(str, y[from_j:j]))}")
+                for one in x[from_i:i]:
+                    for other in y[from_j:j]:
+                        links.extend((one, other))
+                from_i, from_j = i, j
+        return ";".join(groups), (len(a), len(b), len(groups), 0), links.tobytes()
 
     def closed(self, pieces: list[str]) -> Aligned:
         new = [piece for piece in dict.fromkeys(pieces) if piece not in self.known]
