@@ -13,6 +13,7 @@ from faultline.llm.merkle import digest, folded, manifest
 from faultline.llm.mixing import Mix, mixed
 from faultline.llm.near_duplicates import near_duplicate_classes
 from faultline.llm.packing import Packing, packed
+from faultline.llm.repeated_passages import repeated_passages
 from faultline.llm.staging import Staging
 from faultline.llm.token_alignment import aligned, link_scores
 from faultline.llm.token_counts import piece_scores, token_counts
@@ -207,3 +208,11 @@ def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     rows = found.select("row", "id", "n_a", "n_b", "n_groups", "groups").join(scores, "row", "left")
     sums = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("n_links", "n_best", "count_sum")]
     return rows.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", *sums, F.col("groups").alias("groups_sha256"))
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat earlier passages, and a code of what is left without them."""
+    docs = _table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
+    rows = repeated_passages(docs, Staging(spark, "passages"))
+    gone = F.aggregate(F.zip_with("starts", "ends", lambda a, z: z - a), F.lit(0), lambda total, n: total + n)
+    return rows.select(F.col("id").alias("doc_id"), "n_words", gone.cast("long").alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
