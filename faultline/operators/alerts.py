@@ -96,6 +96,16 @@ def transitions(verdicts: DataFrame, first: int, last: int) -> DataFrame:
     return out.filter((F.col("tick") >= F.lit(first)) & (F.col("tick") <= F.lit(last)))
 
 
+def alert_log(changes: DataFrame) -> DataFrame:
+    """One row per alert with the ticks at which it was raised and cleared; the latter is null while it lasts.
+
+    ``changes`` holds the rows of ``transitions``.
+    """
+    order = Window.partitionBy("kind", "subject").orderBy("tick")
+    ends = changes.withColumn("cleared_tick", F.lead("tick").over(order))
+    return ends.filter(F.col("change") == "raised").select("kind", "subject", F.col("tick").alias("raised_tick"), "cleared_tick")
+
+
 def daily_summary(verdicts: DataFrame) -> DataFrame:
     """Per UTC day and kind: distinct subjects, distinct (tick, subject) pairs and verdict rows."""
     day = utc_date_of_ms(F.col("tick") * F.lit(TICK_MS))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultline.functions.fields import TICK_MS, utc_hour_of_ms
 from faultline.operators import alerts, blame, quality, traffic
 from faultline.operators.cascade import (
     CascadeConfig,
@@ -35,12 +36,14 @@ from faultline.plans.batch import (
     verdicts_of,
 )
 from faultline.session import checkpointed, scratch_path
+from faultline.sinks.history import HOUR
 from faultline.sinks.tables import (
     DETAIL,
     PARTIALS,
     VERDICTS,
     detail_cells,
     latest_values,
+    minute_table,
     read_detail_rows,
     read_partials,
     table,
@@ -252,6 +255,27 @@ def partials_table(spark: SparkSession, root: str) -> DataFrame:
     return partials
 
 
+def history_upkeep(spark: SparkSession, root: str, keep_hours: int = 24) -> DataFrame:
+    """Store the partials minute by minute, pack every hour, drop hours past their retention; what is left, per hour."""
+    partials = partials_of(_logs(spark, root))
+    lo, hi = tick_span(partials)
+    stored = minute_table(spark, table(scratch_path(spark, "history"), PARTIALS), PARTIALS)
+    if lo is not None:
+        stored.write(partials, lo, hi, live=True)
+        hour = hi // HOUR
+        stored.pack((hour + 1) * HOUR)
+        stored.expire(min((hour - keep_hours) * HOUR, hi - DEFAULT.history))
+    ms = F.col("tick") * F.lit(TICK_MS)
+    rows = stored.read().select(utc_hour_of_ms(ms).alias("hour"), "tick", "n_all", "n_bad", F.input_file_name().alias("file"))
+    return rows.groupBy("hour").agg(
+        F.count_distinct("tick").alias("n_ticks"),
+        F.count("*").alias("n_rows"),
+        F.sum("n_all").alias("n_all"),
+        F.sum("n_bad").alias("n_bad"),
+        F.count_distinct("file").alias("n_files"),
+    )
+
+
 def room_health(spark: SparkSession, root: str) -> DataFrame:
     """Per minute and room: uploads, bad uploads and their share."""
     return traffic.health_series(partials_of(_logs(spark, root)), "server_machine_room")

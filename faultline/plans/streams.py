@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultline.functions.fields import TICK_MS, tick_start
+from faultline.operators.alerts import alert_log
 from faultline.plans.batch import LogTables
 from faultline.session import scratch_path
-from faultline.sinks.tables import PARTIALS, read_alert_tables, read_detail, read_partials, table
-from faultline.sources.logs import table_path
+from faultline.sinks.tables import CHANGES, CLOSINGS, PARTIALS, read_alert_tables, read_detail, read_partials, table
+from faultline.sources.logs import stream_messages, table_path
 from faultline.streaming.diagnosis import DiagnosisStream
 from faultline.streaming.lateness import messages_in_time, watermark_late_rows
-from faultline.streaming.replay import arrival_bounds, slice_files, write_slices
+from faultline.streaming.replay import arrival_bounds, slice_files, write_clock, write_slices
 
 SLICES = 3
 LATENESS_SLICES = 12
@@ -67,6 +69,27 @@ def stream_alert_tables(spark: SparkSession, root: str) -> DataFrame:
     return read_alert_tables(spark, job.path("alerts"))
 
 
+def stream_alert_log(spark: SparkSession, root: str) -> DataFrame:
+    """When each alert was raised and cleared; the clock runs on after the last message until all have cleared."""
+    job, logs, bounds = _stream(spark, root)
+    quiet = (job.cfg.window + job.cfg.count_windows + 1) * TICK_MS + job.lateness_ms
+    clock = table(job.out, "in_clock")
+    write_clock(spark, clock, bounds, SLICES, quiet)
+    job.clock = stream_messages(spark, clock, 1)
+    write_slices(logs.publish, job.publish_dir, bounds, 0, SLICES - 1, SLICES)
+    write_slices(logs.relay, job.relay_dir, bounds, 0, SLICES - 1, SLICES)
+    job.run_to_end()
+    return alert_log(job.tables[CHANGES].read())
+
+
+def stream_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per minute, how long after its end, and after its micro-batch began, the stream had stored its verdicts."""
+    closings = _replayed(spark, root).tables[CLOSINGS].read()
+    end = tick_start(F.col("tick") + 1)
+    lag = F.unix_millis("written_at") - F.unix_millis(end)
+    return closings.select("tick", end.alias("tick_end"), "n_verdicts", "written_at", lag.alias("lag_ms"), "work_ms")
+
+
 def restarted_stream_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Stop the stream half-way, let more messages arrive, restart it from its checkpoint."""
     job, logs, bounds = _stream(spark, root)

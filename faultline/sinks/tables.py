@@ -1,19 +1,8 @@
 """Output tables of the diagnosis, written so that repeating a write changes nothing.
 
-Plain Parquet has no upsert and no atomic swap, so the tables are laid out for
-idempotent writes. ``partials``, ``detail`` and ``verdicts`` are partitioned
-by the tick range each write covers (``range_first``, ``range_last``): a
-streaming job that closes one minute per micro-batch produces one partition per
-minute, a batch replay one partition for its whole span. Writes use dynamic
-partition overwrite, so rewriting a range replaces exactly that range, and
-reads of a tick window prune on both bounds.
-
-* ``partials`` and ``detail`` are written once per closed range and never
-  changed; a replayed micro-batch rewrites the same range.
-* ``verdicts`` can also be recomputed for any range (a backfill). Older
-  partitions that overlap the range are rewritten without the replaced ticks.
-  Every written partition carries one marker row (``kind`` null), so even a
-  range without verdicts replaces what was stored before.
+* ``partials``, ``detail``, ``verdicts``, ``changes`` and ``closings`` hold rows by minute (see
+  ``history``). Any stretch of minutes can be written again, as after late messages or in a
+  backfill.
 * ``detail`` is merge-on-read: the table is read as one row per session key
   holding the latest non-null value of each column.
 * the four alert tables are replaced as a whole (static overwrite) each tick,
@@ -24,119 +13,51 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from faultline.functions.fields import DETAIL_FIELDS
 from faultline.operators.alerts import ALERT_TABLES, FAMILY, snapshot
 from faultline.operators.cascade import PARTIAL_COLUMNS, VERDICT_COLUMNS
-from faultline.session import checkpointed
+from faultline.sinks.history import MinuteTable
 
 PARTIALS, VERDICTS, DETAIL, ALERTS = "partials", "verdicts", "detail", "alerts"
-RANGE = ["range_first", "range_last"]
+CHANGES, CLOSINGS = "changes", "closings"
+
+SCHEMAS = {
+    PARTIALS: "tick long, peer_id string, isp_region string, relay_ip string, server_machine_room string, n_all long, n_bad long",
+    VERDICTS: "tick long, kind string, member string, grp string",
+    DETAIL: ", ".join(["tick long", "row_key string", *[f"`{name}` string" for name in DETAIL_FIELDS]]),
+    CHANGES: "tick long, kind string, subject string, change string",
+    CLOSINGS: "tick long, n_verdicts long, written_at timestamp, work_ms long",
+}
 
 
 def table(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table has been written; any failure other than a missing path is raised."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
-def stored_ranges(spark: SparkSession, path: str) -> list[tuple[int, int]]:
-    """The ranges of ticks that writes to a table have covered, one per partition."""
-    if not exists(spark, path):
-        return []
-    return sorted((int(r[0]), int(r[1])) for r in spark.read.parquet(path).select(*RANGE).distinct().collect())
-
-
-def _write_ranges(df: DataFrame, path: str, sort: bool = True) -> None:
-    # Every task writes its own file of the range (no shuffle onto the range key,
-    # which would funnel a whole batch replay through one task); sorting by tick
-    # inside each task keeps Parquet row-group statistics tight for tick filters.
-    if sort:
-        df = df.sortWithinPartitions("tick")
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*RANGE)
-        .parquet(path)
-    )
-
-
-def _with_range(df: DataFrame, first: int, last: int) -> DataFrame:
-    return df.withColumn("range_first", F.lit(first).cast("long")).withColumn("range_last", F.lit(last).cast("long"))
-
-
-def _read_ticks(spark: SparkSession, path: str, first: int | None, last: int | None) -> DataFrame:
-    df = spark.read.parquet(path)
-    df = df.withColumn("range_first", F.col("range_first").cast("long")).withColumn(
-        "range_last", F.col("range_last").cast("long")
-    )
-    if first is not None:
-        df = df.filter((F.col("range_last") >= F.lit(first)) & (F.col("tick") >= F.lit(first)))
-    if last is not None:
-        df = df.filter((F.col("range_first") <= F.lit(last)) & (F.col("tick") <= F.lit(last)))
-    return df
+def minute_table(spark: SparkSession, path: str, name: str) -> MinuteTable:
+    """The table of minutes at ``path`` with the columns of table ``name``."""
+    return MinuteTable(spark, path, StructType.fromDDL(SCHEMAS[name]))
 
 
 def write_partials(partials: DataFrame, path: str, first: int, last: int) -> None:
-    """Write the partials of the closed ticks ``first .. last`` as one range."""
-    rows = partials.filter((F.col("tick") >= F.lit(first)) & (F.col("tick") <= F.lit(last)))
-    _write_ranges(_with_range(rows.select(*PARTIAL_COLUMNS), first, last), path)
+    """Replace the stored partials of the closed ticks ``first .. last``."""
+    minute_table(partials.sparkSession, path, PARTIALS).write(partials, first, last)
 
 
 def read_partials(spark: SparkSession, path: str, first: int | None = None, last: int | None = None) -> DataFrame:
-    """Partials of ticks ``first .. last``; both bounds prune partitions."""
-    return _read_ticks(spark, path, first, last).select(*PARTIAL_COLUMNS)
-
-
-def _marker(spark: SparkSession, first: int, last: int) -> DataFrame:
-    return spark.range(1).select(
-        F.lit(None).cast("long").alias("tick"),
-        F.lit(None).cast("string").alias("kind"),
-        F.lit(None).cast("string").alias("member"),
-        F.lit(None).cast("string").alias("grp"),
-        F.lit(first).cast("long").alias("range_first"),
-        F.lit(last).cast("long").alias("range_last"),
-    )
+    """Partials of ticks ``first .. last``; only the folders of their hours are read."""
+    return minute_table(spark, path, PARTIALS).read(first, last).select(*PARTIAL_COLUMNS)
 
 
 def write_verdicts(verdicts: DataFrame, path: str, first: int, last: int) -> None:
     """Replace the stored verdicts of ticks ``first .. last`` (and only those)."""
-    spark = verdicts.sparkSession
-    rows = verdicts.filter((F.col("tick") >= F.lit(first)) & (F.col("tick") <= F.lit(last))).select(*VERDICT_COLUMNS)
-    out = _with_range(rows, first, last).unionByName(_marker(spark, first, last))
-    if exists(spark, path):
-        stored = spark.read.parquet(path)
-        stored = stored.withColumn("range_first", F.col("range_first").cast("long")).withColumn(
-            "range_last", F.col("range_last").cast("long")
-        )
-        same = (F.col("range_first") == F.lit(first)) & (F.col("range_last") == F.lit(last))
-        overlapping = stored.filter(
-            (F.col("range_first") <= F.lit(last)) & (F.col("range_last") >= F.lit(first)) & ~same
-        )
-        if overlapping.select(*RANGE).limit(1).count() == 0:
-            # the usual case (a new range after the stored ones): nothing to merge
-            _write_ranges(out, path)
-            return
-        kept = overlapping.filter(
-            F.col("kind").isNotNull() & ((F.col("tick") < F.lit(first)) | (F.col("tick") > F.lit(last)))
-        ).select(*VERDICT_COLUMNS, *RANGE)
-        markers = overlapping.select(*RANGE).distinct().select(
-            F.lit(None).cast("long").alias("tick"),
-            F.lit(None).cast("string").alias("kind"),
-            F.lit(None).cast("string").alias("member"),
-            F.lit(None).cast("string").alias("grp"),
-            *RANGE,
-        )
-        out = checkpointed(out.unionByName(kept).unionByName(markers))
-    _write_ranges(out, path)
+    minute_table(verdicts.sparkSession, path, VERDICTS).write(verdicts, first, last)
 
 
 def read_verdicts(spark: SparkSession, path: str, first: int | None = None, last: int | None = None) -> DataFrame:
-    return _read_ticks(spark, path, first, last).filter(F.col("kind").isNotNull()).select(*VERDICT_COLUMNS)
+    return minute_table(spark, path, VERDICTS).read(first, last).select(*VERDICT_COLUMNS)
 
 
 def replace_alert_tables(verdicts: DataFrame, tick: int, root: str) -> None:
@@ -157,9 +78,7 @@ def read_alert_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def write_detail(joined: DataFrame, path: str, first: int, last: int) -> None:
     """Record the keyed joined rows of the closed ticks ``first .. last`` in the detail table."""
-    rows = joined.filter(F.col("row_key").isNotNull()).select("row_key", "tick", *DETAIL_FIELDS)
-    # Detail ranges are read whole (merged by key), so the wide rows are not sorted.
-    _write_ranges(_with_range(rows, first, last), path, sort=False)
+    minute_table(joined.sparkSession, path, DETAIL).write(joined.filter(F.col("row_key").isNotNull()), first, last)
 
 
 def latest_values(rows: DataFrame) -> DataFrame:
@@ -178,12 +97,12 @@ def latest_values(rows: DataFrame) -> DataFrame:
 
 def read_detail_rows(spark: SparkSession, path: str, first: int | None = None, last: int | None = None) -> DataFrame:
     """Stored detail rows of ticks ``first .. last``, before merging by key."""
-    return _read_ticks(spark, path, first, last).select("row_key", "tick", *DETAIL_FIELDS)
+    return minute_table(spark, path, DETAIL).read(first, last).select("row_key", "tick", *DETAIL_FIELDS)
 
 
 def read_detail(spark: SparkSession, path: str) -> DataFrame:
     """The detail table as stored rows merged to one row per key."""
-    return latest_values(_read_ticks(spark, path, None, None).select("row_key", "tick", *DETAIL_FIELDS))
+    return latest_values(read_detail_rows(spark, path))
 
 
 def detail_cells(detail: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from faultline.functions.fields import tick_of
 
 PUBLISH_TOPIC = "rtmp_publish"
 RELAY_TOPIC = "request_relay"
+CLOCK_TOPIC = "clock"
 
 MESSAGE_SCHEMA = StructType(
     [
@@ -89,6 +90,13 @@ def kafka_messages(spark: SparkSession, bootstrap_servers: str, topics: str, sta
     )
 
 
+def clock_messages(spark: SparkSession) -> DataFrame:
+    """A message a second that carries nothing but the time, so that a stream goes on while both logs are silent."""
+    now = spark.readStream.format("rate").option("rowsPerSecond", "1").load().select("timestamp")
+    known = {"topic": F.lit(CLOCK_TOPIC), "arrived_at": F.col("timestamp")}
+    return now.select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in MESSAGE_SCHEMA.fields])
+
+
 def distinct_messages(messages: DataFrame, *columns: Column) -> DataFrame:
     """One row per message (topic, partition, offset): whole-row repeats collapse.
 

@@ -4,31 +4,36 @@ The cascade cannot be one streaming plan: Spark rejects exact distinct counts,
 anti joins against a stream and analytic windows on streams. The job is
 therefore split the way a micro-batch pipeline is:
 
-1. The streaming plan reads both topics as they come, in any order.
+1. The streaming plan reads both topics as they come, in any order, and with them a clock.
 2. ``foreachBatch`` lands each micro-batch's messages in a table partitioned by
-   tick and batch id (rewriting a replayed batch replaces exactly its files),
+   hour and batch id (rewriting a replayed batch replaces exactly its files),
    then advances two cursors kept in a small progress table:
 
-   * ticks that lie a set delay behind the newest message of both logs are *closed*
-     (and closed again if messages for them turn up later):
+   * ticks that lie a set delay behind the clock, or without one behind the newest message
+     of both logs, are *closed* (and closed again if messages for them turn up later):
      they are correlated with the inventory, re-read in this micro-batch, and
      their joined rows and per-tick partials are written, replacing those
      ticks;
-   * verdicts are computed for closed ticks up to the last one that holds
-     stage rows, from the ``W + 2M - 3`` ticks of stored partials before them,
-     then stored (replacing those ticks), the four alert tables are replaced
-     with the newest tick's alerts and a preview is printed.
+   * verdicts are computed for closed ticks, from the ``W + 2M - 3`` ticks of stored
+     partials before them, and stored with the alerts they raise and clear. The four alert
+     tables are replaced with the newest tick's alerts and a preview is printed.
+
+With a clock, time passes without messages: in a total outage alerts still clear once the
+rows behind them have left the windows. Without one, as when old logs are read again, verdicts
+end on the last tick with usable rows.
 
 Every write replaces what a replay of the same micro-batch would write, and the
 progress row is written last, so a batch that fails half-way is simply redone.
 A restart resumes from the checkpointed offsets, and the window history comes
-back from the stored partials, not from memory. ``flush`` closes the remaining
+back from the stored partials, not from memory. A micro-batch only opens the folders of the
+hours it needs; finished hours are packed. ``flush`` closes the remaining
 ticks once the input has been read to its end.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
+from datetime import UTC, datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -36,26 +41,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from faultline.functions.fields import TICK_MS, epoch_ms, tick_of
-from faultline.operators.alerts import preview
+from faultline.operators.alerts import preview, transitions
 from faultline.operators.cascade import CascadeConfig, diagnose_partials, partials_from_detail
 from faultline.operators.correlate import correlate_rows
+from faultline.sinks.history import HOUR, MinuteTable, exists, hour_folders
 from faultline.sinks.tables import (
     ALERTS,
+    CHANGES,
+    CLOSINGS,
     DETAIL,
     PARTIALS,
     VERDICTS,
-    exists,
-    read_detail_rows,
-    read_partials,
-    read_verdicts,
+    minute_table,
     replace_alert_tables,
-    stored_ranges,
     table,
-    write_detail,
-    write_partials,
-    write_verdicts,
 )
 from faultline.sources.logs import (
+    CLOCK_TOPIC,
     MESSAGE_SCHEMA,
     PUBLISH_TOPIC,
     RELAY_TOPIC,
@@ -65,41 +67,60 @@ from faultline.sources.logs import (
 
 LANDING, PROGRESS, CHECKPOINT = "landing", "progress", "_checkpoint"
 
-PROGRESS_SCHEMA = (
-    "batch long, publish_max_ms long, relay_max_ms long, "
-    "closed_through long, verdicts_through long, last_stage_tick long"
-)
-
-
 @dataclass
 class Progress:
     publish_max_ms: int | None = None
     relay_max_ms: int | None = None
+    clock_ms: int | None = None
     closed_through: int | None = None
     verdicts_through: int | None = None
     last_stage_tick: int | None = None
 
+    def now(self) -> int | None:
+        """The time up to which both logs have been read; the clock, if there is one, goes on without them."""
+        logs = [self.publish_max_ms, self.relay_max_ms]
+        known = [self.clock_ms, None if None in logs else min(logs)]
+        return max((ms for ms in known if ms is not None), default=None)
+
+
+PROGRESS_SCHEMA = ", ".join(["batch long", *[f"{name} long" for name in asdict(Progress())]])
+
 
 @dataclass
 class DiagnosisStream:
     """A running diagnosis over two folders of message files and an inventory table.
 
+    ``source``, any stream of messages of both topics such as ``kafka_messages``, takes the
+    place of the folders. ``clock`` is a stream like ``clock_messages``; live jobs need one, so
+    that alerts clear in an outage.
+
     ``out`` receives the tables ``landing``, ``detail``, ``partials``,
-    ``verdicts``, ``alerts/{ip,room,cid,isp}``, ``progress`` and the stream
+    ``verdicts``, ``changes`` (alerts raised and cleared), ``closings`` (when the verdicts of each tick were
+    stored), ``alerts/{ip,room,cid,isp}``, ``progress`` and the stream
     checkpoint. A minute is closed ``lateness_ms`` after the newest message of both
-    logs. Messages read later still count: their minutes are worked out again.
+    logs, or by the clock. Messages read later still count: their minutes are worked out again.
+    ``keep_hours`` limits the stored history to that many hours, but never to less than the diagnosis looks back.
     """
 
     spark: SparkSession
-    publish_dir: str
-    relay_dir: str
+    publish_dir: str | None
+    relay_dir: str | None
     inventory_path: str
     out: str
     cfg: CascadeConfig = field(default_factory=CascadeConfig)
     lateness_ms: int = 60_000
     max_files_per_trigger: int | None = None
     show_preview: bool = False
+    source: DataFrame | None = None
+    clock: DataFrame | None = None
+    keep_hours: int | None = None
     _kept: list = field(default_factory=list, repr=False)
+    _began: datetime | None = None
+    _packed_before: int | None = None
+
+    def __post_init__(self) -> None:
+        names = (DETAIL, PARTIALS, VERDICTS, CHANGES, CLOSINGS)
+        self.tables: dict[str, MinuteTable] = {name: minute_table(self.spark, self.path(name), name) for name in names}
 
     def path(self, name: str) -> str:
         return table(self.out, name)
@@ -107,9 +128,12 @@ class DiagnosisStream:
     # --- the streaming plan ------------------------------------------------
 
     def messages(self) -> DataFrame:
-        """Both logs as they come; repeated copies of a message are removed when its minute is correlated."""
-        pub = stream_messages(self.spark, self.publish_dir, self.max_files_per_trigger)
-        return pub.unionByName(stream_messages(self.spark, self.relay_dir, self.max_files_per_trigger))
+        """Both logs as they come, and the clock; repeated copies of a message are removed when its minute is correlated."""
+        logs = self.source
+        if logs is None:
+            logs = stream_messages(self.spark, self.publish_dir, self.max_files_per_trigger)
+            logs = logs.unionByName(stream_messages(self.spark, self.relay_dir, self.max_files_per_trigger))
+        return logs if self.clock is None else logs.unionByName(self.clock)
 
     def start(self, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
         writer = (
@@ -131,33 +155,19 @@ class DiagnosisStream:
     # --- state -------------------------------------------------------------
 
     def _progress(self, before_batch: int | None = None) -> tuple[int, Progress]:
-        if before_batch:
-            # Batch ids run consecutively, so the previous batch's row is read directly
-            # instead of listing every progress row written so far.
-            path = f"{self.path(PROGRESS)}/batch={before_batch - 1}"
-            schema = PROGRESS_SCHEMA.split(", ", 1)[1]
-            prev = self.spark.read.schema(schema).parquet(path).collect() if exists(self.spark, path) else []
-            if prev:
-                r = prev[0]
-                return before_batch - 1, Progress(
-                    r["publish_max_ms"], r["relay_max_ms"], r["closed_through"], r["verdicts_through"], r["last_stage_tick"]
-                )
-        if not exists(self.spark, self.path(PROGRESS)):
-            return -1, Progress()
-        df = self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.path(PROGRESS))
-        if before_batch is not None:
-            df = df.filter(F.col("batch") < F.lit(before_batch))
-        row = df.orderBy(F.col("batch").desc()).limit(1).collect()
-        if not row:
-            return -1, Progress()
-        r = row[0]
-        return r["batch"], Progress(
-            r["publish_max_ms"], r["relay_max_ms"], r["closed_through"], r["verdicts_through"], r["last_stage_tick"]
-        )
+        """The progress before a batch, by default the newest."""
+        root, batch = self.path(PROGRESS), (before_batch or 0) - 1
+        # Batch ids run consecutively, so the row of the batch before is found without listing all of them.
+        if batch < 0 or not exists(self.spark, f"{root}/batch={batch}"):
+            known = [b for b in hour_folders(self.spark, root, "batch") if before_batch is None or b < before_batch]
+            if not known:
+                return -1, Progress()
+            batch = known[-1]
+        row = self.spark.read.schema(PROGRESS_SCHEMA.split(", ", 1)[1]).parquet(f"{root}/batch={batch}").first()
+        return batch, Progress(**row.asDict())
 
     def _save(self, batch: int, p: Progress) -> None:
-        row = [(batch, p.publish_max_ms, p.relay_max_ms, p.closed_through, p.verdicts_through, p.last_stage_tick)]
-        df = self.spark.createDataFrame(row, PROGRESS_SCHEMA)
+        df = self.spark.createDataFrame([(batch, *asdict(p).values())], PROGRESS_SCHEMA)
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -183,39 +193,60 @@ class DiagnosisStream:
         self._kept.clear()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._began = datetime.now(UTC)
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             _, p = self._progress(before_batch=batch_id)
-            landed = batch.select(*MESSAGE_SCHEMA.fieldNames(), tick_of(F.col("arrived_at")).alias("tick"))
-            landed = landed.withColumn("batch", F.lit(batch_id).cast("long"))
-            landed = landed.withColumn("arrival_hour", F.floor(F.col("tick") / F.lit(60)).cast("long"))
-            (
-                landed.repartition("arrival_hour", "topic", "kafka_partition")
-                .sortWithinPartitions("tick")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("arrival_hour", "batch")
-                .parquet(self.path(LANDING))
-            )
-            self._reopen(landed, p)
-            for row in batch.groupBy("topic").agg(F.max(epoch_ms(F.col("arrived_at"))).alias("m")).collect():
-                if row["topic"] == PUBLISH_TOPIC:
-                    p.publish_max_ms = max(row["m"], p.publish_max_ms or row["m"])
-                elif row["topic"] == RELAY_TOPIC:
-                    p.relay_max_ms = max(row["m"], p.relay_max_ms or row["m"])
-            if p.publish_max_ms is not None and p.relay_max_ms is not None:
-                watermark = min(p.publish_max_ms, p.relay_max_ms) - self.lateness_ms
-                self._advance(p, watermark // TICK_MS - 1, final=False)
+            newest = batch.groupBy("topic").agg(F.max(epoch_ms(F.col("arrived_at"))).alias("ms")).collect()
+            newest = {row["topic"]: row["ms"] for row in newest}
+            if PUBLISH_TOPIC in newest or RELAY_TOPIC in newest:
+                self._reopen(self._land(batch, batch_id), p)
+            for topic, name in ((PUBLISH_TOPIC, "publish_max_ms"), (RELAY_TOPIC, "relay_max_ms"), (CLOCK_TOPIC, "clock_ms")):
+                if topic in newest:
+                    setattr(p, name, max(newest[topic], getattr(p, name) or newest[topic]))
+            if p.now() is not None:
+                self._advance(p, (p.now() - self.lateness_ms) // TICK_MS - 1)
             self._save(batch_id, p)
+            self._upkeep(p)
         finally:
             batch.unpersist()
             self._release()
 
+    def _land(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the messages of a micro-batch by hour of arrival."""
+        tick = tick_of(F.col("arrived_at"))
+        landed = batch.filter(F.col("topic") != CLOCK_TOPIC).select(*MESSAGE_SCHEMA.fieldNames(), tick.alias("tick"))
+        landed = landed.withColumns(
+            {"batch": F.lit(batch_id).cast("long"), "hour": F.floor(F.col("tick") / F.lit(HOUR)).cast("long")}
+        )
+        (
+            landed.repartition("hour", "topic", "kafka_partition")
+            .sortWithinPartitions("hour", "tick")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("hour", "batch")
+            .parquet(self.path(LANDING))
+        )
+        return landed
+
+    def _landed(self, first: int | None, last: int) -> DataFrame | None:
+        """The messages of ticks ``first .. last``, from the folders of their hours."""
+        root = self.path(LANDING)
+        hours = hour_folders(self.spark, root) if first is None else range(first // HOUR, last // HOUR + 1)
+        folders = [f"{root}/hour={h}" for h in hours if h <= last // HOUR]
+        folders = [f for f in folders if first is None or exists(self.spark, f)]
+        if not folders:
+            return None
+        rows = self.spark.read.schema(MESSAGE_SCHEMA).option("basePath", root).parquet(*folders)
+        tick = tick_of(F.col("arrived_at"))
+        rows = rows.filter(tick <= F.lit(last))
+        return rows if first is None else rows.filter(tick >= F.lit(first))
+
     def _reopen(self, landed: DataFrame, p: Progress) -> None:
         """Work out again the closed minutes that still receive messages, as when one broker partition lags.
 
-        Each stored range of minutes is replaced as a whole, so repeating a micro-batch is
-        harmless. Verdicts from the earliest such minute on follow with the next ones.
+        Late minutes of neighbouring hours are worked out together. Verdicts from the earliest
+        such minute on follow with the next ones.
         """
         if p.closed_through is None:
             return
@@ -223,67 +254,65 @@ class DiagnosisStream:
         if not late:
             return
         ticks = sorted(int(r["tick"]) for r in late)
-        ranges = stored_ranges(self.spark, self.path(DETAIL))
-        touched = {next(((lo, hi) for lo, hi in ranges if lo <= t <= hi), (t, t)) for t in ticks}
-        for lo, hi in sorted(touched):
-            self._close(lo, hi, p)
+        first = ticks[0]
+        for tick, after in zip(ticks, [*ticks[1:], None]):
+            if after is None or after // HOUR > tick // HOUR + 1:
+                self._close(first, tick, p)
+                first = after
         if p.verdicts_through is not None:
             p.verdicts_through = min(p.verdicts_through, ticks[0] - 1)
 
     def flush(self) -> None:
-        """End of input: close every landed tick and compute verdicts through the last tick with stage rows."""
+        """End of input: close every landed tick and compute the verdicts that are still due."""
+        self._began = datetime.now(UTC)
         batch, p = self._progress()
-        if not exists(self.spark, self.path(LANDING)):
-            return
-        landing = self.spark.read.parquet(self.path(LANDING))
-        last = landing.agg(F.max(F.col("tick").cast("long"))).first()[0]
-        if last is None:
+        hours = hour_folders(self.spark, self.path(LANDING))
+        if not hours:
             return
         try:
-            self._advance(p, last, final=True)
+            last = self._landed(hours[-1] * HOUR, hours[-1] * HOUR + HOUR - 1).agg(F.max(tick_of(F.col("arrived_at")))).first()[0]
+            self._advance(p, last)
             self._save(batch, p)
         finally:
             self._release()
 
-    def _advance(self, p: Progress, close_through: int, final: bool) -> None:
+    def _advance(self, p: Progress, close_through: int) -> None:
         if p.closed_through is None or close_through > p.closed_through:
             start = None if p.closed_through is None else p.closed_through + 1
             self._close(start, close_through, p)
             p.closed_through = close_through
         if p.last_stage_tick is None:
             return
-        if p.verdicts_through is None or p.last_stage_tick > p.verdicts_through:
+        due = p.last_stage_tick
+        if p.clock_ms is not None:
+            # From here on no row is left in any window, so there are no verdicts and the alert tables stay empty.
+            due = min(p.closed_through, due + self.cfg.window + self.cfg.count_windows - 1)
+        if p.verdicts_through is None or due > p.verdicts_through:
             start = None if p.verdicts_through is None else p.verdicts_through + 1
-            self._diagnose(start, p.last_stage_tick)
-            p.verdicts_through = p.last_stage_tick
+            self._diagnose(start, due)
+            p.verdicts_through = due
 
     def _close(self, first: int | None, last: int, p: Progress) -> None:
-        landing = self.spark.read.parquet(self.path(LANDING))
-        hour = F.col("arrival_hour")
-        rows = landing.filter((hour <= F.lit(last // 60)) & (F.col("tick") <= F.lit(last)))
-        if first is not None:
-            rows = rows.filter((hour >= F.lit(first // 60)) & (F.col("tick") >= F.lit(first)))
+        rows = self._landed(first, last)
+        if rows is None:
+            return
         if first is None:
-            first = rows.agg(F.min("tick")).first()[0]
+            first = rows.agg(F.min(tick_of(F.col("arrived_at")))).first()[0]
             if first is None:
                 return
-        msgs = rows.select(*MESSAGE_SCHEMA.fieldNames())
-        publish = msgs.filter(F.col("topic") == PUBLISH_TOPIC)
-        relay = msgs.filter(F.col("topic") == RELAY_TOPIC)
+        publish = rows.filter(F.col("topic") == PUBLISH_TOPIC)
+        relay = rows.filter(F.col("topic") == RELAY_TOPIC)
         servers = read_server_lines(self.spark, self.inventory_path)
         joined = correlate_rows(publish, relay, servers, threshold=self.cfg.threshold)
-        write_detail(joined, self.path(DETAIL), first, last)
-        detail = read_detail_rows(self.spark, self.path(DETAIL), first, last)
-        partials = self._keep(partials_from_detail(detail, self.cfg.threshold))
+        self.tables[DETAIL].write(joined.filter(F.col("row_key").isNotNull()), first, last)
+        partials = self._keep(partials_from_detail(self.tables[DETAIL].read(first, last), self.cfg.threshold))
+        self.tables[PARTIALS].write(partials, first, last)
         stage_last = partials.agg(F.max("tick")).first()[0]
-        if stage_last is None:
-            return
-        write_partials(partials, self.path(PARTIALS), first, last)
-        p.last_stage_tick = stage_last if p.last_stage_tick is None else max(p.last_stage_tick, stage_last)
+        if stage_last is not None:
+            p.last_stage_tick = stage_last if p.last_stage_tick is None else max(p.last_stage_tick, stage_last)
 
     def _diagnose(self, first: int | None, last: int) -> None:
-        history_from = None if first is None else first - self.cfg.history
-        history = read_partials(self.spark, self.path(PARTIALS), history_from, last)
+        history = self.tables[PARTIALS].read(None if first is None else first - self.cfg.history, last)
         lo = history.agg(F.min("tick")).first()[0]
         if lo is None:
             return
@@ -291,12 +320,38 @@ class DiagnosisStream:
         out_first = lo if first is None else first
         verdicts = diagnose_partials(history, self.cfg, start, last, self._keep)
         verdicts = self._keep(verdicts.filter(F.col("tick") >= F.lit(out_first)))
-        write_verdicts(verdicts, self.path(VERDICTS), out_first, last)
+        before = self.tables[VERDICTS].read(out_first - 1, out_first - 1)
+        # The changes come first: the stored verdicts that they are compared with are about to be replaced.
+        self.tables[CHANGES].write(transitions(before.unionByName(verdicts), out_first, last), out_first, last)
+        self.tables[VERDICTS].write(verdicts, out_first, last)
         replace_alert_tables(verdicts, last, self.path(ALERTS))
+        self._record(verdicts, out_first, last)
         if self.show_preview:
             preview(verdicts).orderBy("tick", "kind", "member").show(40, truncate=False)
 
+    def _record(self, verdicts: DataFrame, first: int, last: int) -> None:
+        """Note for each tick when its verdicts were stored, and how long after the micro-batch began."""
+        now = datetime.now(UTC)
+        work = (now - self._began).total_seconds() * 1000
+        counts = verdicts.groupBy("tick").agg(F.count("*").alias("n_verdicts"))
+        ticks = self.spark.range(first, last + 1).withColumnRenamed("id", "tick").join(counts, "tick", "left")
+        ticks = ticks.fillna(0, ["n_verdicts"]).withColumns({"written_at": F.lit(now), "work_ms": F.lit(int(work)).cast("long")})
+        self.tables[CLOSINGS].write(ticks, first, last)
+
+    def _upkeep(self, p: Progress) -> None:
+        """Once an hour, pack the hours that are over and drop those past their retention."""
+        if p.verdicts_through is None:
+            return
+        hour = p.verdicts_through // HOUR
+        if self._packed_before == hour:
+            return
+        for stored in self.tables.values():
+            stored.pack(hour * HOUR)
+            if self.keep_hours is not None:
+                stored.expire(min((hour - self.keep_hours) * HOUR, p.verdicts_through - self.cfg.history))
+        self._packed_before = hour
+
     # --- results -----------------------------------------------------------
 
     def verdicts(self) -> DataFrame:
-        return read_verdicts(self.spark, self.path(VERDICTS))
+        return self.tables[VERDICTS].read()

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.functions.fields import epoch_ms
+from faultline.sources.logs import CLOCK_TOPIC, MESSAGE_SCHEMA
 
 
 def arrival_bounds(*logs: DataFrame) -> tuple[int, int]:
@@ -29,6 +30,16 @@ def arrival_bounds(*logs: DataFrame) -> tuple[int, int]:
     return lo, hi
 
 
+def write_clock(spark: SparkSession, folder: str, bounds: tuple[int, int], slices: int, quiet_ms: int) -> None:
+    """The clock of a replay: one file per slice with the time at its end, which runs on for ``quiet_ms`` in the last."""
+    lo, hi = bounds
+    for i in range(1, slices + 1):
+        now = lo + (hi - lo + 1) * i // slices + (quiet_ms if i == slices else 0)
+        known = {"topic": F.lit(CLOCK_TOPIC), "arrived_at": F.timestamp_millis(F.lit(now))}
+        row = spark.range(1).select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in MESSAGE_SCHEMA.fields])
+        row.coalesce(1).write.mode("append").parquet(folder)
+
+
 def slice_files(spark: SparkSession) -> int:
     """Files per slice: as many as tasks can write at once."""
     return spark.sparkContext.defaultParallelism

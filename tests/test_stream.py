@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from builders import BASE_TICK, Messages, at, publish_line, relay_line, server_line, servers_frame
+from faultline.operators.alerts import alert_log, episodes
 from faultline.operators.cascade import CascadeConfig, diagnose_partials, tick_partials
 from faultline.operators.correlate import correlate_rows
 from faultline.sinks.tables import (
@@ -16,8 +17,9 @@ from faultline.sinks.tables import (
     replace_alert_tables,
     write_verdicts,
 )
-from faultline.sources.logs import PUBLISH_TOPIC, RELAY_TOPIC, SERVER_LINE_SCHEMA
+from faultline.sources.logs import PUBLISH_TOPIC, RELAY_TOPIC, SERVER_LINE_SCHEMA, stream_messages
 from faultline.streaming.diagnosis import DiagnosisStream
+from faultline.streaming.replay import write_clock
 
 CFG = CascadeConfig(window=5, count_windows=5)
 SERVERS = {"10.0.0.1": "r1", "10.0.0.2": "r1", "10.0.0.3": "r2"}
@@ -146,6 +148,36 @@ def test_lagging_partition_loses_nothing(spark, scratch):
     assert sorted(map(tuple, read_partials(spark, job.path("partials")).collect())) == sorted(map(tuple, partials.collect()))
 
 
+def test_alerts_clear_in_a_total_outage(spark, scratch):
+    """The clock alone goes on after minute 17; one half of the publish log is only read after that."""
+    pub, rel = made_up_logs(seed=3, minutes=17).frames(spark)
+    srv = inventory(spark)
+    srv.write.parquet(f"{scratch}/servers")
+    partials = tick_partials(correlate_rows(pub, rel, srv)).cache()
+    lo, hi = partials.agg(F.min("tick"), F.max("tick")).first()
+    quiet = CFG.window + CFG.count_windows - 1
+    expected = episodes(diagnose_partials(partials, CFG, lo, hi + quiet))
+    expected = {(r.kind, r.subject, r.first_tick, r.last_tick + 1) for r in expected.collect()}
+    assert max(cleared for *_, cleared in expected) > hi + 1
+
+    half = F.col("kafka_offset") % 2
+    for n, part in enumerate((pub.filter(half == 0), pub.filter(half == 1))):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/in_pub")
+        if n == 0:
+            rel.coalesce(1).write.parquet(f"{scratch}/in_rel")
+        bounds = ((BASE_TICK + 17 + n * quiet) * 60_000,) * 2
+        write_clock(spark, f"{scratch}/clock", bounds, 1, 60_000 * (n * 3))
+        job = start_job(spark, scratch, f"{scratch}/servers")
+        job.clock = stream_messages(spark, f"{scratch}/clock", 1)
+        job.start().awaitTermination()
+        open_alerts = alert_log(job.tables["changes"].read()).filter("cleared_tick is null").count()
+        assert (open_alerts > 0) is (n == 0)
+    assert {tuple(r) for r in alert_log(job.tables["changes"].read()).collect()} == expected
+    assert read_alert_tables(spark, job.path("alerts")).count() == 0
+    closings = job.tables["closings"].read().agg(F.min("tick"), F.max("tick"), F.count("*"), F.min("work_ms")).first()
+    assert closings[:3] == (lo, hi + quiet, hi + quiet - lo + 1) and closings[3] >= 0
+
+
 def test_verdict_ranges_replace_only_their_ticks(spark, scratch):
     path = f"{scratch}/verdicts"
     rows = [(t, "room", "s1", "r1") for t in range(100, 110)]
