@@ -29,11 +29,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.operators.joins import broadcast_if_small
-from faultline.operators.windows import box_sum
+from faultline.operators.windows import box_spans, box_sum, changes, running
 
 PARTIAL_KEYS = ["tick", "peer_id", "isp_region", "relay_ip", "server_machine_room"]
 PARTIAL_COLUMNS = [*PARTIAL_KEYS, "n_all", "n_bad"]
@@ -252,6 +252,76 @@ def stage_two(
     return StageTwo(in_range(windows, first, until), in_range(totals, first, until), distinct)
 
 
+def excluded_spans(partials: DataFrame, stage_one_verdicts: DataFrame) -> DataFrame:
+    """Per server and room, the stretches of ticks at which either is blamed, as an array ``cuts``.
+
+    The rows are bounded by servers, rooms and ticks.
+    """
+    pairs = partials.select("relay_ip", "server_machine_room").distinct()
+    ticks = pairs.join(blamed_rooms(stage_one_verdicts), "server_machine_room").select("relay_ip", "server_machine_room", "tick")
+    ticks = ticks.unionByName(pairs.join(blamed_servers(stage_one_verdicts), "relay_ip").select(ticks.columns)).distinct()
+    order = Window.partitionBy("relay_ip", "server_machine_room").orderBy("tick")
+    runs = ticks.withColumn("run", F.col("tick") - F.row_number().over(order)).groupBy("relay_ip", "server_machine_room", "run")
+    runs = runs.agg(F.min("tick").alias("start"), F.max("tick").alias("stop"))
+    return runs.groupBy("relay_ip", "server_machine_room").agg(F.collect_list(F.struct("start", "stop")).alias("cuts"))
+
+
+def unexplained_spans(partials: DataFrame, stage_one_verdicts: DataFrame, cfg: CascadeConfig, until: int) -> DataFrame:
+    """Stage 2's ``X(u)`` per device and region, one row for as long as its counts stay the same.
+
+    Stretches at which a row's room or server is blamed are cut out by counter-events.
+    """
+    rows = partials.select(*PARTIAL_KEYS, F.col("n_all").alias("y_all"), F.col("n_bad").alias("y_bad"))
+    keys = ["peer_id", "isp_region", "relay_ip", "server_machine_room"]
+    spans = box_spans(rows, keys, cfg.window, ["y_all", "y_bad"], until, ["peer_id"])
+    spans = spans.join(broadcast_if_small(excluded_spans(partials, stage_one_verdicts)), ["relay_ip", "server_machine_room"], "left")
+    start, stop, y_all, y_bad = F.col("start"), F.col("stop"), F.col("y_all"), F.col("y_bad")
+    hit = F.filter("cuts", lambda cut: (cut["start"] <= stop) & (cut["stop"] >= start))
+    less = F.transform(
+        hit, lambda cut: changes(F.greatest(cut["start"], start), F.least(cut["stop"], stop), y_all=-y_all, y_bad=-y_bad)
+    )
+    events = F.concat(changes(start, stop, y_all=y_all, y_bad=y_bad), F.coalesce(F.flatten(less), F.array()))
+    kept = running(spans.select("peer_id", "isp_region", F.inline(events)), ["peer_id", "isp_region"], ["y_all", "y_bad"], until)
+    return kept.filter(F.col("y_all") > 0)
+
+
+def stage_two_verdicts(
+    partials: DataFrame,
+    stage_one_verdicts: DataFrame,
+    cfg: CascadeConfig,
+    first: int,
+    until: int,
+    materialize: Callable[[DataFrame], DataFrame] = identity,
+) -> DataFrame:
+    """The verdicts of ``stage_two`` without its counts; only blamed devices are expanded to ticks.
+
+    A device has no healthy row in the horizon exactly when no stretch with healthy rows,
+    lengthened by ``M - 1`` ticks, covers the tick, and some stretch with bad rows does.
+    """
+    spans = materialize(unexplained_spans(partials, stage_one_verdicts, cfg, until))
+    start, stop, last = F.col("start"), F.col("stop"), F.col("stop") + F.lit(cfg.count_windows - 1)
+    one = lambda condition: F.when(condition, 1).otherwise(0)
+    bad, healthy = F.col("y_bad") > 0, F.col("y_bad") < F.col("y_all")
+
+    events = spans.select("peer_id", F.inline(changes(start, last, bad=one(bad), healthy=one(healthy))))
+    blamed = running(events, ["peer_id"], ["bad", "healthy"], until).filter((F.col("bad") > 0) & (F.col("healthy") == 0))
+    blamed = blamed.select("peer_id", F.explode(F.sequence("start", "stop")).alias("tick"))
+    blamed = materialize(in_range(blamed, first, until))
+
+    # The label is the smallest region with rows in the horizon; only devices that are blamed need one.
+    own = spans.join(blamed.select("peer_id").distinct(), "peer_id", "left_semi")
+    own = running(own.select("peer_id", "isp_region", F.inline(changes(start, last, n=F.lit(1)))), ["peer_id", "isp_region"], ["n"], until)
+    own = own.filter("n > 0").select("peer_id", "isp_region", F.explode(F.sequence("start", "stop")).alias("tick"))
+    hits = blamed.join(own, ["peer_id", "tick"]).groupBy("peer_id", "tick").agg(F.min("isp_region").alias("grp"))
+
+    counts = running(
+        spans.select("isp_region", F.inline(changes(start, stop, d_all=F.lit(1), d_bad=one(bad)))), ["isp_region"], ["d_all", "d_bad"], until
+    )
+    counts = counts.select("isp_region", F.explode(F.sequence("start", "stop")).alias("tick"), "d_all", "d_bad")
+    hits = hits.withColumns({"n_all": F.lit(1), "n_bad": F.lit(1)})
+    return blame(attach_group_counts(hits, in_range(counts, first, until), "isp_region"), "peer_id", CID, ISP)
+
+
 def diagnose_partials(
     partials: DataFrame,
     cfg: CascadeConfig,
@@ -266,5 +336,5 @@ def diagnose_partials(
     verdicts (read by the output and by both exclusion joins).
     """
     v1 = materialize(stage_one(partials, cfg, first, until, materialize).verdicts())
-    v2 = stage_two(partials, v1, cfg, first, until, materialize).verdicts()
+    v2 = stage_two_verdicts(partials, v1, cfg, first, until, materialize)
     return v1.unionByName(v2).select(*VERDICT_COLUMNS)

@@ -18,11 +18,39 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def box_sum(
+def running(events: DataFrame, keys: Sequence[str], values: Sequence[str], until: int | None = None) -> DataFrame:
+    """``(keys, start, stop, values)``: running sums over change events ``(keys, at, values)`` and how long they hold.
+
+    Events of one key and tick are added up first. Ticks stop at ``until`` if it is given;
+    without it the stretch after a key's last event is open and left out.
+    """
+    if until is not None:
+        events = events.filter(F.col("at") <= F.lit(until))
+    events = events.groupBy(*keys, "at").agg(*[F.sum(v).alias(v) for v in values])
+    order = Window.partitionBy(*keys).orderBy("at")
+    stop = F.lead("at").over(order) - 1
+    series = events.select(
+        *keys,
+        F.col("at").alias("start"),
+        (stop if until is None else F.coalesce(stop, F.lit(until))).alias("stop"),
+        *[F.sum(v).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(v) for v in values],
+    )
+    return series.filter(F.col("stop").isNotNull())
+
+
+def changes(start: Column, stop: Column, **values: Column) -> Column:
+    """Events that add ``values`` from tick ``start`` to ``stop``: rows of ``(at, values)`` for ``running``."""
+    return F.array(
+        F.struct(start.alias("at"), *[v.alias(name) for name, v in values.items()]),
+        F.struct((stop + 1).alias("at"), *[(-v).alias(name) for name, v in values.items()]),
+    )
+
+
+def box_spans(
     df: DataFrame,
     keys: Sequence[str],
     width: int,
@@ -31,49 +59,42 @@ def box_sum(
     partition_by: Sequence[str] | None = None,
     tick: str = "tick",
 ) -> DataFrame:
-    """Trailing ``width``-tick sums of ``values`` for each key and every tick where the window is non-empty.
+    """Trailing ``width``-tick sums as ``(keys, start, stop, values)``: one row for as long as they stay the same.
 
     ``df`` holds one row per key and tick with non-negative ``values``; the first
     value column decides emptiness (a window is emitted when it is positive).
-    Output ticks stop at ``until`` when it is given. ``partition_by`` (a subset
+    Ticks stop at ``until`` when it is given. ``partition_by`` (a subset
     of ``keys``) shuffles the events on that subset first, so a caller can keep
     one partitioning across several steps keyed by it; without it the input's
     own partitioning is used when it already clusters the keys (as the output
-    of an earlier ``box_sum`` on a subset of the keys does), and Spark adds the
+    of an earlier step on a subset of the keys does), and Spark adds the
     shuffle otherwise.
     """
-    keys = list(keys)
-    values = list(values)
-    first = values[0]
-    plus = F.struct(F.col(tick).alias("_e"), *[F.col(v).alias(v) for v in values])
-    minus = F.struct((F.col(tick) + F.lit(width)).alias("_e"), *[(-F.col(v)).alias(v) for v in values])
-    events = df.select(*keys, F.explode(F.array(plus, minus)).alias("_ev"))
-    events = events.select(*keys, "_ev._e", *[f"_ev.{v}" for v in values])
+    at = F.col(tick)
+    events = df.select(*keys, F.inline(changes(at, at + F.lit(width - 1), **{v: F.col(v) for v in values})))
     if until is not None:
-        events = events.filter(F.col("_e") <= F.lit(until))
+        events = events.filter(F.col("at") <= F.lit(until))
     if partition_by:
-        # The work after this shuffle grows with the output (one row per tick a window
+        # The work after this shuffle may grow with the output (one row per tick a window
         # is open), not with the shuffled input, so the partition count is fixed at the
         # configured shuffle parallelism instead of being shrunk to fit the input size.
         parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         events = events.repartition(parts, *partition_by)
-    events = events.groupBy(*keys, "_e").agg(*[F.sum(v).alias(v) for v in values])
-    order = Window.partitionBy(*keys).orderBy("_e")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    series = events.select(
-        *keys,
-        "_e",
-        F.lead("_e").over(order).alias("_next"),
-        *[F.sum(v).over(running).alias(v) for v in values],
-    )
-    # Dropping late events (beyond `until`) leaves the last segment open; close it at `until`.
-    last = F.col("_next") - 1
-    if until is not None:
-        last = F.coalesce(F.least(last, F.lit(until)), F.lit(until))
-    segments = series.filter(F.col(first) > 0)
-    return segments.select(
-        *keys, F.explode(F.sequence(F.col("_e"), last)).alias(tick), *values
-    )
+    return running(events, keys, values, until).filter(F.col(values[0]) > 0)
+
+
+def box_sum(
+    df: DataFrame,
+    keys: Sequence[str],
+    width: int,
+    values: Sequence[str],
+    until: int | None = None,
+    partition_by: Sequence[str] | None = None,
+    tick: str = "tick",
+) -> DataFrame:
+    """The sums of ``box_spans`` with a row for each key and every tick where the window is non-empty."""
+    spans = box_spans(df, keys, width, values, until, partition_by, tick)
+    return spans.select(*keys, F.explode(F.sequence("start", "stop")).alias(tick), *values)
 
 
 def sliding_counts(
