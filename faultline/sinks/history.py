@@ -105,7 +105,8 @@ class MinuteTable:
         """Replace the stored rows of minutes ``first .. last``, and only those.
 
         A ``live`` write, by default one of up to an hour, gives each minute a folder of its own
-        unless the hour has been packed. Spark splits minutes that are large and joins small ones.
+        unless the hour has been packed. Rows are dealt by folder first, so that there are few
+        files; Spark splits folders that are large.
         """
         live = last - first < HOUR if live is None else live
         tick = F.col("tick")
@@ -127,7 +128,7 @@ class MinuteTable:
             kept = [self.read(a, z) for a, z in around if a <= z and (self._has(PACKED, a // HOUR) or self._has(RECENT, a // HOUR))]
             for part in kept:
                 rows = rows.unionByName(part.withColumn("hour", F.floor(tick / F.lit(HOUR)).cast("long")))
-            rows = rows.unionByName(marks).sortWithinPartitions("hour", "tick")
+            rows = rows.unionByName(marks).hint("rebalance", F.col("hour")).sortWithinPartitions("hour", "tick")
             self._overwrite(checkpointed(rows) if kept else rows, PACKED, "hour")
             self._made.update(self._folder(PACKED, hour) for hour in packed)
 
