@@ -305,14 +305,13 @@ def stage_two_verdicts(
 
     events = spans.select("peer_id", F.inline(changes(start, last, bad=one(bad), healthy=one(healthy))))
     blamed = running(events, ["peer_id"], ["bad", "healthy"], until).filter((F.col("bad") > 0) & (F.col("healthy") == 0))
-    blamed = blamed.select("peer_id", F.explode(F.sequence("start", "stop")).alias("tick"))
-    blamed = materialize(in_range(blamed, first, until))
-
-    # The label is the smallest region with rows in the horizon; only devices that are blamed need one.
-    own = spans.join(blamed.select("peer_id").distinct(), "peer_id", "left_semi")
-    own = running(own.select("peer_id", "isp_region", F.inline(changes(start, last, n=F.lit(1)))), ["peer_id", "isp_region"], ["n"], until)
-    own = own.filter("n > 0").select("peer_id", "isp_region", F.explode(F.sequence("start", "stop")).alias("tick"))
-    hits = blamed.join(own, ["peer_id", "tick"]).groupBy("peer_id", "tick").agg(F.min("isp_region").alias("grp"))
+    blamed = blamed.select("peer_id", F.greatest("start", F.lit(first)).alias("since"), F.col("stop").alias("till"))
+    blamed = materialize(blamed.filter(F.col("since") <= F.col("till")))
+
+    # The label is the smallest region with rows in the horizon.
+    own = spans.join(broadcast_if_small(blamed), "peer_id").filter((start <= F.col("till")) & (last >= F.col("since")))
+    ticks = F.explode(F.sequence(F.greatest(start, F.col("since")), F.least(last, F.col("till")))).alias("tick")
+    hits = own.select("peer_id", "isp_region", ticks).groupBy("peer_id", "tick").agg(F.min("isp_region").alias("grp"))
 
     counts = running(
         spans.select("isp_region", F.inline(changes(start, stop, d_all=F.lit(1), d_bad=one(bad)))), ["isp_region"], ["d_all", "d_bad"], until
