@@ -8,10 +8,14 @@ least 0.8. For texts without repeated shingles that is the plain Jaccard similar
    into the registers, and a register keeps the shingle of its first point. Two registers
    agree with a probability equal to the similarity.
 2. Word-for-word copies are folded into the one with the smallest id.
-3. Texts that agree in all registers of a band are candidates. No bucket of candidates is
-   expanded into all its pairs: a few pivots are compared with the bucket's other members,
-   then retire, until the bucket is one class or has been compared in full.
-4. The full sketches drop hopeless candidates; the texts themselves decide the rest.
+3. Texts that agree in all registers of a band are candidates. Each bucket of candidates names
+   a pivot, the member with most company in all its buckets, and every member is compared with it.
+4. Two members that the pivot does not connect can only be similar if they deviate from it in
+   the same way: both have a shingle that it lacks, or both lack one that it has. Such pairs meet on
+   their rarest common deviation, and only while the deviations before it leave room for the threshold.
+
+Step 4 rests on a bound. If ``x`` has a weight of ``p`` in shingles that ``y`` lacks and of ``c`` in
+common ones, and ``y`` likewise ``q`` and ``d``, the similarity is at most ``1 / (1 + p / c + q / d)``.
 """
 
 from __future__ import annotations
@@ -19,12 +23,11 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -34,6 +37,9 @@ from faultline.llm.textcodes import as_bytes, mix, shingle_codes, word_codes
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _PLACE_BITS = np.uint64((1 << 20) - 1)
+#: Shingle codes that a task holds before it hands them on, and members that it compares with one pivot.
+_CODES_HELD = 1 << 20
+_MEMBERS = 256
 
 
 @dataclass(frozen=True)
@@ -165,21 +171,123 @@ def _verified(params: NearDuplicates):
     return run
 
 
-def _pivots(buckets: DataFrame, count: int) -> DataFrame:
-    """The first ``count`` members of every bucket; Spark keeps no more of a bucket per task."""
-    order = Window.partitionBy("bucket").orderBy("id")
-    return buckets.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count)
+_COMPARED = "a long, b long, similarity double, weight double, pivot_weight double, added array<long>, missing array<long>"
 
 
-def _links(pairs: DataFrame, suspects: DataFrame, params: NearDuplicates, staging: Staging, step: int) -> DataFrame:
-    """The pairs whose texts are similar enough; the table ``pairs-<step>`` keeps all of them."""
+def _deviations(params: NearDuplicates):
+    """Compares texts with their pivots: the similarity, and the shingles that only one of both has."""
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        a, b, score, weight, pivot_weight, *codes = zip(*rows)
+        lists = [
+            pa.ListArray.from_arrays(
+                pa.array(np.cumsum([0, *map(len, some)]), pa.int32()), pa.array(np.concatenate(some).view(np.int64))
+            )
+            for some in codes
+        ]
+        numbers = [pa.array(x, pa.float64()) for x in (score, weight, pivot_weight)]
+        names = ["a", "b", "similarity", "weight", "pivot_weight", "added", "missing"]
+        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), *numbers, *lists], names=names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, pivot = None, None
+        rows, held = [], 0
+        for batch in batches:
+            for i in range(len(batch)):
+                a, b = batch["a"][i].as_py(), batch["b"][i].as_py()
+                if a != last:
+                    last, pivot = a, weighted_shingles(word_codes(as_bytes(batch["text_a"][i])), params.words)
+                text = weighted_shingles(word_codes(as_bytes(batch["text_b"][i])), params.words)
+                added = np.setdiff1d(text[0], pivot[0], assume_unique=True)
+                missing = np.setdiff1d(pivot[0], text[0], assume_unique=True)
+                rows.append((a, b, similarity(pivot, text), text[1].sum(), pivot[1].sum(), added, missing))
+                held += len(added) + len(missing)
+                if held > _CODES_HELD:
+                    yield table(rows)
+                    rows, held = [], 0
+        if rows:
+            yield table(rows)
+
+    return run
+
+
+def _with_pivots(buckets: DataFrame) -> DataFrame:
+    """``(a, b)``: every member ``b`` of a bucket with the bucket's pivot ``a``.
+
+    Texts amid a group share bands with most of it, so that its buckets agree on few pivots.
+    """
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size"))
+    company = buckets.join(sizes, "bucket").groupBy("id").agg(F.sum("size").alias("company"))
+    ranked = buckets.join(company, "id").groupBy("bucket").agg(F.max(F.struct("company", -F.col("id"))).alias("top"))
+    pivots = ranked.select("bucket", (-F.col("top.col2")).alias("a"))
+    return buckets.join(pivots, "bucket").where("a <> id").select("a", F.col("id").alias("b")).distinct()
+
+
+def _compared(pairs: DataFrame, texts: DataFrame, params: NearDuplicates) -> DataFrame:
+    """Pivots compared with their members; a pivot with many members is sent to several tasks."""
+    slices = pairs.groupBy("a").agg(F.ceil(F.count("*") / _MEMBERS).alias("slices"))
+    pivots = slices.join(texts.toDF("a", "text_a"), "a")
+    pivots = pivots.select("a", "text_a", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
+    members = pairs.join(slices, "a").select("a", "b", F.pmod(F.xxhash64("b"), "slices").alias("slice"))
+    rows = members.join(texts.toDF("b", "text_b"), "b").join(pivots, ["a", "slice"])
+    return rows.select("a", "b", "text_a", "text_b").mapInArrow(_deviations(params), _COMPARED)
+
+
+def _possible(x: str, y: str, limit: float) -> Column:
+    """Whether two texts can reach the threshold, given deviations from their pivot that they do not share."""
+    only_x, only_y = F.col(f"{x}.more") + F.col(f"{y}.less"), F.col(f"{y}.more") + F.col(f"{x}.less")
+    return _ratio(only_x, F.col(f"{x}.weight")) + _ratio(only_y, F.col(f"{y}.weight")) <= limit
+
+
+def _ratio(only: Column, weight: Column) -> Column:
+    return F.when(only < weight, only / (weight - only)).otherwise(F.lit(float("inf")))
+
+
+def _same_deviation(compared: DataFrame, roots: DataFrame, params: NearDuplicates, staging: Staging) -> DataFrame:
+    """Pairs ``(a, b)`` of texts in different classes that their common pivot does not rule out.
+
+    ``more`` and ``less`` count shingles that a text has beyond its pivot or lacks. Every shingle
+    weighs at least 1, so the counts never overstate a difference.
+    """
+    limit = 1 / params.threshold - 1 + 1e-9
+    rows = compared.join(roots.toDF("b", "root"), "b", "left").withColumn("root", F.coalesce("root", "b"))
+    mixed = rows.groupBy("a").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("weight").alias("heaviest"))
+    rows = rows.join(mixed.where("low < high").select("a", "heaviest"), "a").withColumnRenamed("a", "pivot")
+    more, less = F.size("added"), F.size("missing")
+    whole = rows.select("pivot", "b", "root", "weight", "pivot_weight", "similarity", more.alias("more"), less.alias("less"))
+
+    item = lambda codes, way: F.transform(codes, lambda code: F.struct(code.alias("code"), F.lit(way).alias("way")))
+    items = rows.select(
+        "pivot", "b", "root", "weight", "heaviest", F.explode(F.concat(item("added", 1), item("missing", 0))).alias("item")
+    )
+    items = staging.keep(items.select("pivot", "b", "root", "weight", "heaviest", "item.code", "item.way"), "deviations")
+    key = ["pivot", "code", "way"]
+    holders = items.groupBy(*key).agg(F.count("*").alias("holders"), (F.min("root") < F.max("root")).alias("mixed"))
+    before = Window.partitionBy("pivot", "b").orderBy("holders", "code").rowsBetween(Window.unboundedPreceding, -1)
+    count = lambda value: F.coalesce(F.sum(value).over(before), F.lit(0))
+    items = items.join(holders, key).withColumns({"more": count(F.col("way")), "less": count(1 - F.col("way"))})
+    near = _ratio(F.col("more"), F.col("weight")) + _ratio(F.col("less"), F.col("heaviest")) <= limit
+    items = staging.keep(items.where(F.col("mixed") & near).select(*key, "b", "root", "weight", "more", "less"), "shared")
+    apart = F.expr("x.b < y.b and x.root <> y.root")
+    pairs = items.alias("x").join(items.alias("y"), key).where(apart & _possible("x", "y", limit))
+
+    # Where texts repeat shingles, one can be kept from its pivot by the counts alone: it may meet any member.
+    close = _ratio(F.col("more"), F.col("weight")) + _ratio(F.col("less"), F.col("pivot_weight")) <= limit
+    uneven = whole.where(close & (F.col("similarity") < params.threshold))
+    rest = uneven.alias("x").join(whole.alias("y"), "pivot").where(F.expr("x.root <> y.root") & _possible("x", "y", limit))
+    ends = [F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")]
+    return pairs.select(*ends).union(rest.select(*ends)).distinct()
+
+
+def _links(pairs: DataFrame, suspects: DataFrame, params: NearDuplicates, staging: Staging) -> DataFrame:
+    """The pairs whose texts are similar enough."""
     marks, body = suspects.select("id", "marks"), suspects.select("id", "text")
     pairs = pairs.join(marks.toDF("a", "marks_a"), "a").join(marks.toDF("b", "marks_b"), "b")
-    pairs = staging.keep(pairs.select("a", "b", _agreement("marks_a", "marks_b").alias("agreement")), f"pairs-{step}")
+    pairs = staging.keep(pairs.select("a", "b", _agreement("marks_a", "marks_b").alias("agreement")), "pairs")
     likely = pairs.where(F.col("agreement") >= params.hopeless).select("a", "b")
     likely = likely.join(body.toDF("b", "text_b"), "b").join(body.toDF("a", "text_a"), "a")
     judged = likely.select("a", "b", "text_a", "text_b").mapInArrow(_verified(params), "a long, b long, similarity double")
-    return staging.keep(judged.where(F.col("similarity") >= params.threshold).select("a", "b"), f"links-{step}")
+    return staging.keep(judged.where(F.col("similarity") >= params.threshold).select("a", "b"), "links")
 
 
 def near_duplicate_classes(
@@ -206,33 +314,20 @@ def near_duplicate_classes(
     copies = staging.keep(copies.select("id", "first").distinct(), "copies")
     banded = sketched.select("id", F.explode("bands").alias("bucket")).join(copies, "id", "left_anti")
     shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
-    buckets = staging.keep(banded.join(shared, "bucket").withColumn("root", F.col("id")), "buckets-0")
+    buckets = staging.keep(banded.join(shared, "bucket"), "buckets")
     suspects = sketched.select("id", "marks").join(buckets.select("id").distinct(), "id")
     suspects = staging.keep(texts.join(suspects, "id").dropDuplicates(["id"]), "suspects")
     staging.drop("sketches")
 
-    links, compared, roots = [], [], None
-    step, pivots = 0, 1
-    while not buckets.isEmpty():
-        chosen = staging.keep(_pivots(buckets, pivots), f"pivots-{step}")
-        pairs = buckets.alias("m").join(chosen.alias("p"), "bucket").where("p.id < m.id and p.root <> m.root")
-        pairs = pairs.select(F.col("p.id").alias("a"), F.col("m.id").alias("b")).distinct()
-        for earlier in compared:
-            pairs = pairs.join(earlier, ["a", "b"], "left_anti")
-        links.append(_links(pairs, suspects, params, staging, step))
-        compared.append(staging.table(f"pairs-{step}").select("a", "b"))
-        roots = components(reduce(DataFrame.union, links), staging, f"roots-{step}")
-
-        rest = buckets.select("bucket", "id").join(chosen, ["bucket", "id"], "left_anti").join(roots, "id", "left")
-        rest = rest.select("bucket", "id", F.coalesce("root", "id").alias("root"))
-        split = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        buckets = staging.keep(rest.join(split.select("bucket"), "bucket"), f"buckets-{step + 1}")
-        staging.drop(f"buckets-{step}", f"pivots-{step}")
-        step, pivots = step + 1, pivots * 4
-    staging.drop("suspects")
+    compared = staging.keep(_compared(_with_pivots(buckets), suspects.select("id", "text"), params), "compared")
+    staging.drop("buckets")
+    links = compared.where(F.col("similarity") >= params.threshold).select("a", "b")
+    roots = components(links, staging, "roots")
+    more = _links(_same_deviation(compared, roots, params, staging), suspects, params, staging)
+    if not more.isEmpty():
+        roots = components(links.union(more), staging, "all-roots")
+    staging.drop("suspects", "compared", "deviations", "shared", "pairs")
 
     classes = texts.select("id").distinct().join(copies, "id", "left").select("id", F.coalesce("first", "id").alias("first"))
-    if roots is None:
-        return classes.toDF(id_col, "class_id")
     classes = classes.join(roots.toDF("first", "root"), "first", "left")
     return classes.select(F.col("id").alias(id_col), F.coalesce("root", "first").alias("class_id"))
