@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from faultline.llm.staging import Staging
 
 #: Expectations are whole multiples of this fraction, so that sums are exact in any order.
-UNIT = 1 << 32
+BITS = 32
+UNIT = 1 << BITS
 
 
 @dataclass(frozen=True)
@@ -73,10 +74,12 @@ def mixed(sizes: DataFrame, mix: Mix, staging: Staging) -> DataFrame:
     rows = sizes.alias("d").join(targets.alias("t"), F.expr("d.source <=> t.source"))
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rows = rows.select("id", "d.source", "size", "source_size", "target", F.floor(share * UNIT).alias("expected"))
+    # Whole copies are certain, so only what is left of each expectation is laid on the line.
+    rows = rows.withColumns({"certain": F.shiftright("expected", BITS), "part": F.pmod("expected", F.lit(UNIT))})
     rows = rows.repartitionByRange("source", "size", "id").withColumn("range", F.spark_partition_id())
     rows = staging.keep(rows, "ranges")
 
-    totals = rows.groupBy("source", "range").agg(F.sum("expected").alias("total"))
+    totals = rows.groupBy("source", "range").agg(F.pmod(F.sum("part"), F.lit(UNIT)).alias("total"))
     offset = F.pmod(F.xxhash64(F.lit(mix.seed), F.coalesce("source", F.lit(""))), F.lit(UNIT))
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select(
@@ -84,12 +87,12 @@ def mixed(sizes: DataFrame, mix: Mix, staging: Staging) -> DataFrame:
     )
     rows = rows.alias("d").join(starts.alias("s"), F.expr("d.range = s.range and d.source <=> s.source"))
     along = Window.partitionBy("d.range", "d.source").orderBy("size", "id")
-    end = F.col("start") + F.sum("expected").over(along.rowsBetween(Window.unboundedPreceding, 0))
+    end = F.col("start") + F.sum("part").over(along.rowsBetween(Window.unboundedPreceding, 0))
     return rows.withColumn("end", end).select(
         "id",
         "d.source",
         "size",
         "source_size",
         "target",
-        (F.floor(F.col("end") / UNIT) - F.floor((F.col("end") - F.col("expected")) / UNIT)).cast("long").alias("copies"),
+        (F.col("certain") + F.shiftright("end", BITS) - F.shiftright(F.col("end") - F.col("part"), BITS)).alias("copies"),
     )

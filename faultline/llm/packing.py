@@ -80,14 +80,22 @@ def packed(docs: DataFrame, packing: Packing, staging: Staging) -> DataFrame:
     its own, and its rest is packed like a document. One without words has one row with a null
     sequence. Null sources are one source; null ``duplicates`` have no duplicates.
     """
-    rows = docs.select("id", "length", "source", "duplicates").withColumn("serial", F.monotonically_increasing_id())
+    # pandas would turn whole numbers beside nulls into floats and round them
+    rows = docs.select(
+        F.coalesce("id", F.lit(0)).cast("long").alias("id"),
+        F.col("id").isNotNull().alias("named"),
+        "length",
+        "source",
+        F.col("duplicates").cast("string").alias("duplicates"),
+        F.monotonically_increasing_id().alias("serial"),
+    )
     rows = staging.keep(rows, "lengths")
     batches = -(-rows.count() // packing.batch) or 1
     rows = rows.withColumn("batch", F.pmod(F.xxhash64("serial"), F.lit(batches)))
 
     def pack(batch: pd.DataFrame) -> pd.DataFrame:
         batch = batch.assign(rest=batch["length"] % packing.capacity)
-        batch = batch.sort_values(["rest", "id", "serial"], ascending=[False, True, True], ignore_index=True)
+        batch = batch.sort_values(["rest", "named", "id", "serial"], ascending=[False, False, True, True], ignore_index=True)
         whole = (batch["length"] // packing.capacity).to_numpy()
         tail = batch[batch["rest"] > 0]
         groups = [g if pd.notna(g) else ("alone", i) for i, g in enumerate(tail["duplicates"])]
@@ -103,6 +111,7 @@ def packed(docs: DataFrame, packing: Packing, staging: Staging) -> DataFrame:
         full = pd.DataFrame(
             {
                 "id": batch["id"].to_numpy()[order],
+                "named": batch["named"].to_numpy()[order],
                 "sequence": first + used + np.arange(len(order)),
                 "at": 0,
                 "start": nth * packing.capacity,
@@ -112,14 +121,16 @@ def packed(docs: DataFrame, packing: Packing, staging: Staging) -> DataFrame:
         rest = pd.DataFrame(
             {
                 "id": tail["id"],
+                "named": tail["named"],
                 "sequence": first + bins,
                 "at": at,
                 "start": tail["length"] - tail["rest"],
                 "n_words": tail["rest"],
             }
         )
-        empty = pd.DataFrame({"id": none["id"], "sequence": None, "at": 0, "start": 0, "n_words": 0})
+        empty = pd.DataFrame({"id": none["id"], "named": none["named"], "sequence": None, "at": 0, "start": 0, "n_words": 0})
         parts = [part.astype({"sequence": "Int64"}) for part in (rest, full, empty) if len(part)]
         return pd.concat(parts, ignore_index=True)
 
-    return rows.groupBy("batch").applyInPandas(pack, "id long, sequence long, at int, start long, n_words int")
+    places = rows.groupBy("batch").applyInPandas(pack, "id long, named boolean, sequence long, at int, start long, n_words int")
+    return places.select(F.when(F.col("named"), F.col("id")).alias("id"), "sequence", "at", "start", "n_words")

@@ -47,6 +47,21 @@ def test_mix_meets_targets(spark):
     assert all(abs(taken[s] - target[s]) <= 600 for s in target)
 
 
+def test_mix_of_very_many_copies(spark):
+    sizes = spark.range(5000).selectExpr("id", "'a' source", "1L size")
+    rows = mixed(sizes, Mix(share=1_000_000.5, most=2e6), Staging(spark, "test")).collect()
+    assert {row.copies for row in rows} == {1_000_000, 1_000_001}
+    assert abs(sum(row.copies for row in rows) - 5_000_002_500) <= 1
+
+
+def test_large_ids_beside_null(spark):
+    large = (1 << 60) + 1
+    rows = [(large, 25, "a", large), (large + 1, 3, "a", large + 1), (None, 4, "a", None), (large + 2, 0, "a", None)]
+    table = spark.createDataFrame(rows, "id long, length long, source string, duplicates long")
+    found = packed(table, Packing(capacity=10), Staging(spark, "test")).collect()
+    assert {row.id for row in found} == {row[0] for row in rows}
+
+
 def test_best_fit_picks_the_tightest_bin_without_conflict():
     # bins after three items have room 4, 3 and 2; the item of 2 conflicts with the last bin
     assert best_fit([6, 7, 8, 2], [1, 1, 3, 2], 10) == [(0, 0), (1, 0), (2, 0), (1, 7)]
