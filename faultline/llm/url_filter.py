@@ -4,7 +4,8 @@ Host names run words together (``cheappills``). A unigram Viterbi pass splits ea
 the likeliest words, judged by how often the pages themselves use them. A multinomial naive
 Bayes model then weighs the words of host and path. It learns from the URLs it is to judge: a
 host that names one of the ``SEEDS`` teaches what unwanted URLs look like, all others teach
-the rest.
+the rest. The seeds that mark an example are left out of it, so that the model learns the company
+they keep; the list itself counts as one more unwanted example.
 """
 
 from __future__ import annotations
@@ -144,9 +145,12 @@ def judged_urls(pages: DataFrame, rules: dict[str, str], params: UrlFilter = Url
     in_path = F.transform(in_path, lambda word: bucket("path", word))
     in_host = F.coalesce(F.transform("words", lambda word: bucket("host", word)), F.array().cast("array<int>"))
     rows = urls.join(tokens.select("host", "unwanted", in_host.alias("in_host")), "host")
+    others = F.filter("words", lambda word: ~word.isin(*SEEDS))
+    taught = F.coalesce(F.transform(others, lambda word: bucket("host", word)), F.array().cast("array<int>"))
     from_paths = rows.select("unwanted", F.explode(in_path).alias("bucket"), F.lit(1).alias("n"))
-    from_hosts = tokens.select("unwanted", F.explode(F.concat(in_host, F.array(F.lit(-1)))).alias("bucket"), F.col("pages").alias("n"))
-    learned = from_paths.union(from_hosts).groupBy("bucket", "unwanted").agg(F.sum("n").alias("n"))
+    from_hosts = tokens.select("unwanted", F.explode(F.concat(taught, F.array(F.lit(-1)))).alias("bucket"), F.col("pages").alias("n"))
+    from_list = seeds.select(F.lit(True), bucket("host", F.col("word")), "n")
+    learned = from_paths.union(from_hosts).union(from_list).groupBy("bucket", "unwanted").agg(F.sum("n").alias("n"))
     pulls, start = _log_odds(learned.select("bucket", "unwanted", "n"), params)
     table = pages.sparkSession.sparkContext.broadcast(pulls)
 
