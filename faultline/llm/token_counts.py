@@ -14,7 +14,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 WORD_START = "▁"
@@ -75,32 +75,32 @@ def token_counts(docs: DataFrame, scores: dict[str, float], id_col: str = "doc_i
     """``(<id_col>, n_words, n_tokens)`` for every row, from its whole text; 0 for null and empty texts."""
     shared = docs.sparkSession.sparkContext.broadcast(scores)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
         for batch in batches:
-            for ids, texts in _chunks(batch["id"], batch["text"]):
+            for ids, texts in _chunks(batch):
                 words = [_WORD.findall(text) for text in texts]
                 if len(known) > KNOWN_WORDS:
                     known.clear()
                 new = set().union(*words).difference(known)
                 known.update(count_pieces(new, shared.value))
                 tokens = [sum(map(known.__getitem__, found)) for found in words]
-                yield pd.DataFrame({"id": ids, "n_words": [len(x) for x in words], "n_tokens": tokens}).astype({"id": batch["id"].dtype})
+                columns = [ids, pa.array(map(len, words), pa.int64()), pa.array(tokens, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n_words", "n_tokens"])
 
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInPandas(count, f"id {kind}, n_words long, n_tokens long").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(count, f"id {kind}, n_words long, n_tokens long").withColumnRenamed("id", id_col)
 
 
-def _chunks(ids: pd.Series, texts: pd.Series) -> Iterator[tuple[list, list[str]]]:
+def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[str]]]:
     """Consecutive rows that hold about ``CHUNK_CHARS`` characters together."""
-    some_ids, some, size = [], [], 0
-    for key, text in zip(ids, texts):
-        some_ids.append(key)
-        some.append(text or "")
+    start, some, size = 0, [], 0
+    for text in batch["text"]:
+        some.append(text.as_py() or "")
         size += len(some[-1])
         if size >= CHUNK_CHARS:
-            yield some_ids, some
-            some_ids, some, size = [], [], 0
-    if some_ids:
-        yield some_ids, some
+            yield batch["id"].slice(start, len(some)), some
+            start, some, size = start + len(some), [], 0
+    if some:
+        yield batch["id"].slice(start, len(some)), some

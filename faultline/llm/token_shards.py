@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,6 +32,9 @@ from faultline.llm.warc import open_path
 #: How the byte-level vocabularies split a text before they merge bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Runs of white space beyond what the pattern's look-ahead can go back over.
+_LONG_BLANKS = re.compile(r"[^\S\x1c-\x1f]{100000,}")
+
 
 @dataclass(frozen=True)
 class Shards:
@@ -66,12 +70,27 @@ def permuted(index: np.ndarray, n: int, key: int, rounds: int = 4) -> np.ndarray
     return value.astype(np.int64)
 
 
+def pieces(text: str) -> Iterator[tuple[str, bool]]:
+    """Parts of a text that can be encoded apart, and whether a part is a single run of white space.
+
+    As in the pattern, the last blank of a run belongs to what follows.
+    """
+    start = 0
+    for run in _LONG_BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        yield text[start : run.start()], False
+        yield text[run.start() : end], True
+        start = end
+    yield text[start:], False
+
+
 def _sequences(ranks: bytes, shards: Shards):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         encoder = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+        blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=table, special_tokens={})
         pack = zstandard.ZstdCompressor(level=3)
         part, place, rest = TaskContext.get().partitionId(), 0, np.empty(0, dtype="<u2")
 
@@ -87,7 +106,8 @@ def _sequences(ranks: bytes, shards: Shards):
 
         for batch in batches:
             for text in batch["text"]:
-                found = encoder.encode_ordinary(text.as_py() or "")
+                parts = pieces(text.as_py() or "")
+                found = [token for some, blank in parts for token in (blanks if blank else encoder).encode_ordinary(some)]
                 rest = np.concatenate((rest, np.array([*found, shards.end_mark], dtype="<u2")))
                 if len(rest) >= 256 * shards.length:
                     whole = len(rest) // shards.length * shards.length

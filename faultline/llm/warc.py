@@ -60,8 +60,8 @@ def _headers(stream: BinaryIO) -> tuple[bytes, dict[str, str]]:
     raw = []
     while (line := stream.readline()) and line != b"\r\n":
         raw.append(line)
-    pairs = (line.decode().rstrip("\r\n").partition(": ") for line in raw[1:])
-    return b"".join([*raw, line]), {name.lower(): value for name, _, value in pairs}
+    pairs = (line.decode().rstrip("\r\n").partition(":") for line in raw[1:])
+    return b"".join([*raw, line]), {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
 def records(stream: BinaryIO) -> Iterator[tuple[bytes, dict[str, str], bytes]]:

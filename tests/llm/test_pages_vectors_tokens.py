@@ -3,6 +3,7 @@ import hashlib
 import io
 import math
 import os
+import re
 from collections import Counter
 
 import numpy as np
@@ -46,6 +47,33 @@ def test_words_of_the_path_decide(spark):
     assert (rows[40], rows[41]) == ("block", "allow")
 
 
+def test_company_of_listed_words_decides(spark):
+    # made-up addresses; "roulette" is on no list
+    urls = [(i, f"http://casino-roulette.site{i}.example/") for i in range(20)]
+    urls += [(i, f"http://garden-tomatoes.site{i}.example/") for i in range(20, 40)]
+    urls += [(40, "http://roulette.example/"), (41, "http://tomatoes.example/"), (42, "http://casino.example/")]
+    text = "casino roulette garden tomatoes site example"
+    table = spark.createDataFrame([(*row, text) for row in urls], "page_id long, url string, html string")
+    rows = {row.page_id: row for row in url_filter.judged_urls(table, RULES).collect()}
+    assert [rows[i].verdict for i in (40, 41, 42)] == ["block", "allow", "block"]
+
+    # the same model by hand
+    seen = {True: Counter(url_filter.SEEDS), False: Counter()}
+    hosts = Counter()
+    for _, url in urls:
+        words = re.findall("casino|roulette|garden|tomatoes|site|example", url)
+        hosts["casino" in words] += 1
+        seen["casino" in words].update(word for word in words if word != "casino")
+    params = url_filter.UrlFilter()
+    total = {kind: sum(count.values()) + params.buckets * params.smoothing for kind, count in seen.items()}
+    for key, words in [(40, ["roulette", "example"]), (42, ["casino", "example"])]:
+        odds = math.log((hosts[True] + params.smoothing) / (hosts[False] + params.smoothing))
+        for word in words:
+            odds += math.log((seen[True][word] + params.smoothing) / total[True])
+            odds -= math.log((seen[False][word] + params.smoothing) / total[False])
+        assert rows[key].score == pytest.approx(1 / (1 + math.exp(-odds)))
+
+
 def test_names_split_into_the_likeliest_words():
     costs = {"cheap": 3.0, "pills": 4.0, "heap": 3.5, "pill": 4.0}
     assert url_filter.split_name("cheappillsq", costs, 9.0, 24) == ["cheap", "pills", "q"]
@@ -84,6 +112,12 @@ def test_broken_archive_is_an_error():
         list(warc.records(io.BytesIO(whole[:-9])))
 
 
+def test_headers_without_a_blank():
+    foreign = b"WARC/1.0\r\nWARC-Type:response\r\nContent-Length:4\r\n\r\nbody\r\n\r\n"
+    [(_, fields, content)] = warc.records(io.BytesIO(foreign))
+    assert (fields["warc-type"], content) == ("response", b"body")
+
+
 def test_cells_come_in_order():
     rng = np.random.default_rng(5)
     a, b = rng.normal(size=6), rng.normal(size=4)
@@ -143,9 +177,10 @@ def test_token_counts_equal_full_search(spark):
     words = ["a", "ab", "abab", "ababba", "b", "babé", "日b", "abc"]
     want = {w: -fewest_tokens("▁" + w, scores, min(scores.values()) - 10)[1] for w in words}
     assert token_counts.count_pieces(words * 2, scores) == want
-    table = spark.createDataFrame([(1, "ab  abab\nab", 3), (None, None, 3), (2, "", 3)], "doc_id long, text string, id int")
+    large = (1 << 60) + 1
+    table = spark.createDataFrame([(large, "ab  abab\nab", 3), (None, None, 3), (2, "", 3)], "doc_id long, text string, id int")
     found = {row.doc_id: (row.n_words, row.n_tokens) for row in token_counts.token_counts(table, scores).collect()}
-    assert found == {1: (3, 2 * want["ab"] + want["abab"]), None: (0, 0), 2: (0, 0)}
+    assert found == {large: (3, 2 * want["ab"] + want["abab"]), None: (0, 0), 2: (0, 0)}
 
 
 @pytest.mark.parametrize("n", [1, 2, 7, 64, 1000])
@@ -154,6 +189,15 @@ def test_slots_are_a_permutation(n):
     assert sorted(slots) == list(range(n))
 
 
+def test_long_runs_of_blanks_are_encoded_apart(spark, monkeypatch):
+    staging, shards = Staging(spark, "test"), token_shards.Shards(length=64, sequences=8)
+    table = spark.createDataFrame([("a" + " " * 1_200_000 + "b",)], "text string")
+    assert token_shards.write_shards(table, staging.folder("tokens"), staging, shards=shards).count() > 0
+    monkeypatch.setattr(token_shards, "_LONG_BLANKS", re.compile(r"[^\S\x1c-\x1f]{3,}"))
+    parts = list(token_shards.pieces("a    b\n\n\nc   "))
+    assert parts == [("a", False), ("   ", True), (" b", False), ("\n\n", True), ("\nc", False), ("   ", True), ("", False)]
+
+
 def test_shards_hold_all_texts(spark):
     import tiktoken
 
