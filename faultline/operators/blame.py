@@ -1,4 +1,4 @@
-"""Reports that compare verdicts: how devices are blamed, flapping servers, late data, other thresholds."""
+"""Reports on verdicts: how devices are blamed, flapping servers, late data, thresholds, alarms to mute, slow alarms."""
 
 from __future__ import annotations
 
@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from faultline.functions.fields import TICK_MS, utc_date_of_ms
 from faultline.operators.alerts import subjects
-from faultline.operators.cascade import CID, IP, ISP, ROOM
+from faultline.operators.cascade import CID, IP, ISP, ROOM, blamed_rooms, blamed_servers
+from faultline.operators.joins import broadcast_if_small
+from faultline.operators.windows import box_sum
 
 
 def device_blame_share(stats: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -59,6 +61,65 @@ def server_flapping(stats: DataFrame, verdicts: DataFrame, within: int = 60) ->
     )
 
 
+def double_alarms(partials: DataFrame, verdicts: DataFrame, window: int = 60) -> DataFrame:
+    """Region and device verdicts whose bad uploads all went through a room or server blamed at the same tick.
+
+    ``n_bad`` counts the member's bad rows in the window, whatever region they carry; ``rooms`` and
+    ``servers`` name what explains them. Only bad rows of blamed devices are expanded to ticks.
+    """
+    alarms = verdicts.filter(F.col("kind").isin(CID, ISP)).withColumnRenamed("member", "peer_id")
+    place = ["peer_id", "relay_ip", "server_machine_room"]
+    bad = partials.filter(F.col("n_bad") > 0).join(alarms.select("peer_id").distinct(), "peer_id", "left_semi")
+    bad = bad.groupBy("tick", *place).agg(F.sum("n_bad").alias("n_bad"))
+    rows = alarms.join(box_sum(bad, place, window, ["n_bad"]), ["tick", "peer_id"])
+    rooms = blamed_rooms(verdicts).withColumn("room", F.col("server_machine_room"))
+    servers = blamed_servers(verdicts).withColumn("server", F.col("relay_ip"))
+    rows = rows.join(broadcast_if_small(rooms), ["tick", "server_machine_room"], "left")
+    rows = rows.join(broadcast_if_small(servers), ["tick", "relay_ip"], "left")
+    found = rows.groupBy("tick", "kind", F.col("peer_id").alias("member"), "grp").agg(
+        F.sum("n_bad").alias("n_bad"),
+        F.sort_array(F.collect_set("room")).alias("rooms"),
+        F.sort_array(F.collect_set("server")).alias("servers"),
+        F.bool_and(F.col("room").isNotNull() | F.col("server").isNotNull()).alias("explained"),
+    )
+    return found.filter("explained").drop("explained")
+
+
+def blame_delay(partials: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """How long each server had carried only bad uploads when it or its room was blamed.
+
+    One row per run of consecutive blamed ticks of a server. The fault starts with the first bad
+    tick after the server's last tick with a healthy row; ``n_rows`` and ``n_devices`` count what
+    failed from then until the first verdict. A server that was never healthy is at fault from its first row on.
+    """
+    order = Window.partitionBy("member").orderBy("tick")
+    blamed = verdicts.filter(F.col("kind").isin(IP, ROOM)).withColumn("run", F.col("tick") - F.row_number().over(order))
+    first = F.min(F.struct("tick", "kind", "grp")).alias("first")
+    runs = blamed.groupBy(F.col("member").alias("relay_ip"), "run").agg(first, F.max("tick").alias("last_tick"))
+    runs = runs.select("relay_ip", F.col("first.tick").alias("first_tick"), "last_tick", "first.kind", F.col("first.grp").alias("room"))
+
+    # The last healthy tick is looked up for all ticks of a server and all starts of its runs in one pass.
+    healthy = F.max(F.when(F.col("n_all") > F.col("n_bad"), F.col("tick"))).alias("healthy")
+    ticks = partials.groupBy("relay_ip", "tick").agg(healthy)
+    starts = runs.select("relay_ip", F.col("first_tick").alias("tick"), F.lit(None).cast("long").alias("healthy"))
+    marks = ticks.unionByName(starts).groupBy("relay_ip", "tick").agg(F.max("healthy").alias("healthy"))
+    before = F.max("healthy").over(Window.partitionBy("relay_ip").orderBy("tick"))
+    since = marks.select("relay_ip", "tick", F.coalesce(before, F.lit(-1)).alias("since"))
+    runs = runs.join(since.withColumnRenamed("tick", "first_tick"), ["relay_ip", "first_tick"])
+
+    failed = partials.select("relay_ip", "tick", "peer_id", "n_all").join(since, ["relay_ip", "tick"])
+    failed = failed.filter(F.col("tick") > F.col("since"))
+    hit = runs.join(failed, ["relay_ip", "since"]).filter(F.col("tick") <= F.col("first_tick"))
+    devices = hit.groupBy("relay_ip", "first_tick", "last_tick", "kind", "room", "peer_id").agg(
+        F.min("tick").alias("tick"), F.sum("n_all").alias("n_all")
+    )
+    found = devices.groupBy("relay_ip", "first_tick", "last_tick", "kind", "room").agg(
+        F.min("tick").alias("fault_tick"), F.sum("n_all").alias("n_rows"), F.count("*").alias("n_devices")
+    )
+    delay = (F.col("first_tick") - F.col("fault_tick")).alias("delay_ticks")
+    return found.select("relay_ip", "first_tick", "last_tick", "kind", "room", "fault_tick", delay, "n_rows", "n_devices")
+
+
 def _alert_minutes(now: DataFrame, before: DataFrame) -> DataFrame:
     """Every (tick, kind, subject) blamed in either set of verdicts, and in which."""
     tagged = subjects(now).withColumns({"now": F.lit(True), "before": F.lit(False)}).unionByName(

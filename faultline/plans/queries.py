@@ -485,6 +485,18 @@ def flapping_servers(spark: SparkSession, root: str) -> DataFrame:
     return blame.server_flapping(stats, one.verdicts())
 
 
+def muted_alarms(spark: SparkSession, root: str) -> DataFrame:
+    """Region and device alerts that a room or server alert of the same minute already explains."""
+    partials = partials_of(_logs(spark, root))
+    return blame.double_alarms(partials, checkpointed(verdicts_of(partials)), DEFAULT.window)
+
+
+def server_blame_delay(spark: SparkSession, root: str) -> DataFrame:
+    """How long servers had carried only bad uploads before they or their rooms were blamed."""
+    partials, _, _, one = _stage_one(spark, root)
+    return blame.blame_delay(partials, checkpointed(one.verdicts()))
+
+
 def late_arrival_drift(spark: SparkSession, root: str) -> DataFrame:
     """Alerts that exist, or are missing, only because messages arrived late."""
     return blame.verdict_drift(_verdicts(spark, root), checkpointed(diagnosis_event_time(spark, root)))
