@@ -25,7 +25,7 @@ from faultline.llm.staging import Staging
 SEEDS = (
     "ads", "adult", "bets", "betting", "bingo", "casino", "escort", "gambling", "jackpot", "loans", "lottery", "pills",
     "poker", "porn", "replica", "sex", "slots", "spam", "tracker", "viagra", "warez", "xxx",
-)
+)
 
 
 @dataclass(frozen=True)

@@ -33,7 +33,7 @@ def test_url_verdicts(spark):
     assert (rows[3].rule, rows[3].verdict) == ("example.net/en/", "allow")
     assert [(rows[i].host, rows[i].path, rows[i].rule) for i in (4, 5, 6, 7)] == [
         ("example.net", "", None), ("", "", None), ("", "", None), ("example.com", "/de/a", "example.com/de/")
-    ]
+    ]
     assert url_filter.judged_urls(table.limit(0), RULES).count() == 0
 
 
