@@ -22,6 +22,7 @@ from faultline.operators.decode import (
     publish_columns,
     record_tick,
     relay_columns,
+    split_lines,
 )
 from faultline.operators.joins import broadcast_if_small
 from faultline.sources.logs import MESSAGE_IDENTITY, distinct_messages
@@ -74,8 +75,8 @@ def _relay_side(relay_msgs: DataFrame, server_lines: DataFrame, time: str) -> Da
         F.lit(True).alias("_keyed"),
     )
     raw = raw.filter(F.col("_jk").isNotNull() & F.col("tick").isNotNull())
-    distinct = raw.repartition("_jk", "tick").distinct()
-    rows = distinct.select(*MESSAGE_IDENTITY, "relay_msg_id", "tick", "_jk", "_keyed", *relay_columns(F.col("value")))
+    distinct = split_lines(raw.repartition("_jk", "tick").distinct())
+    rows = distinct.select(*MESSAGE_IDENTITY, "relay_msg_id", "tick", "_jk", "_keyed", *relay_columns(F.col("parts")))
     return attach_inventory(rows, server_lines)
 
 
@@ -95,9 +96,9 @@ def _publish_side(publish_msgs: DataFrame, time: str, threshold: float) -> DataF
         raw = raw.filter(F.col("tick").isNotNull())
     # Copies of a message are whole-row repeats, so a hash distinct over the raw columns
     # removes them; it groups on the join key too, so it reuses the join's partitioning.
-    distinct = raw.repartition("_jk", "tick").distinct()
+    distinct = split_lines(raw.repartition("_jk", "tick").distinct())
     return distinct.select(
-        *MESSAGE_IDENTITY, "msg_id", "tick", "_jk", "_keyed", *publish_columns(F.col("value"), threshold)
+        *MESSAGE_IDENTITY, "msg_id", "tick", "_jk", "_keyed", *publish_columns(F.col("parts"), threshold)
     )
 
 
@@ -136,8 +137,8 @@ def correlate(
 
 def join_relay_server(relay_msgs: DataFrame, server_lines: DataFrame) -> DataFrame:
     """Each relay message enriched with its server's room and location from the version in force."""
-    msgs = distinct_messages(relay_msgs)
-    rows = msgs.select("msg_id", tick_of(F.col("arrived_at")).alias("tick"), *relay_columns(F.col("value")))
+    msgs = split_lines(distinct_messages(relay_msgs))
+    rows = msgs.select("msg_id", tick_of(F.col("arrived_at")).alias("tick"), *relay_columns(F.col("parts")))
     out = attach_inventory(rows, server_lines)
     return out.select(
         "msg_id", "tick", "row_key", "relay_ip", "relay_port", "returnvalue", "file_version", *SERVER_JOINED
@@ -151,7 +152,7 @@ def join_publish_relay(publish_msgs: DataFrame, relay_msgs: DataFrame) -> DataFr
         *MESSAGE_IDENTITY,
         F.col("msg_id").alias("relay_msg_id"),
         tick_of(F.col("arrived_at")).alias("tick"),
-        relay_columns(F.col("value"))[0],
+        relay_columns(pieces(F.col("value")))[0],
     ).filter(F.col("row_key").isNotNull())
     rel = rel.select("relay_msg_id", "tick", F.col("row_key").alias("_jk"), F.lit(True).alias("_keyed"), *MESSAGE_IDENTITY)
     rel = rel.repartition("_jk", "tick").dropDuplicates(["_jk", "tick", *MESSAGE_IDENTITY])

@@ -28,9 +28,16 @@ from faultline.functions.fields import (
 from faultline.sources.logs import distinct_messages
 
 
-def publish_columns(value: Column, threshold: float = 0.5) -> list[Column]:
-    """Session key, ISP region, parsed rate, bad flag and the 35 named publish fields."""
-    parts = pieces(value)
+def split_lines(messages: DataFrame) -> DataFrame:
+    """Replace the line ``value`` by its ``parts``, so that each line is split once.
+
+    Split within the columns that read it, a line above a distinct would be split anew for every field.
+    """
+    return messages.withColumn("parts", pieces(F.col("value"))).drop("value")
+
+
+def publish_columns(parts: Column, threshold: float = 0.5) -> list[Column]:
+    """Session key, ISP region, parsed rate, bad flag and the 35 named publish fields of a split line."""
     named = [field(parts, i).alias(name) for i, name in enumerate(PUBLISH_FIELDS)]
     rate = parse_rate(field(parts, 27))
     return [
@@ -42,9 +49,8 @@ def publish_columns(value: Column, threshold: float = 0.5) -> list[Column]:
     ]
 
 
-def relay_columns(value: Column) -> list[Column]:
-    """Session key and the relay fields the correlation reads."""
-    parts = pieces(value)
+def relay_columns(parts: Column) -> list[Column]:
+    """Session key and the relay fields the correlation reads, of a split line."""
     return [
         session_key(field(parts, 0), field(parts, 12)).alias("row_key"),
         *[field(parts, i).alias(name) for name, i in RELAY_POSITIONS.items()],
@@ -59,14 +65,14 @@ def record_tick(timestamp_text: Column) -> Column:
 
 def decode_publish(messages: DataFrame, threshold: float = 0.5) -> DataFrame:
     """One row per publish message: key, region, rate, bad flag and the 35 fields."""
-    msgs = distinct_messages(messages)
-    return msgs.select("msg_id", tick_of(F.col("arrived_at")).alias("tick"), *publish_columns(F.col("value"), threshold))
+    msgs = split_lines(distinct_messages(messages))
+    return msgs.select("msg_id", tick_of(F.col("arrived_at")).alias("tick"), *publish_columns(F.col("parts"), threshold))
 
 
 def decode_relay(messages: DataFrame) -> DataFrame:
     """One row per relay message with the session key, server, port and return value."""
-    msgs = distinct_messages(messages)
-    out = msgs.select("msg_id", tick_of(F.col("arrived_at")).alias("tick"), *relay_columns(F.col("value")))
+    msgs = split_lines(distinct_messages(messages))
+    out = msgs.select("msg_id", tick_of(F.col("arrived_at")).alias("tick"), *relay_columns(F.col("parts")))
     return out.select("msg_id", "tick", "row_key", "peer_id", "returnvalue", "timestamp", "relay_ip", "relay_port")
 
 

@@ -89,7 +89,7 @@ def relay_fanout(joined_rows: DataFrame) -> DataFrame:
 def session_key_collisions(publish_msgs: DataFrame) -> DataFrame:
     """Session keys carried by several publish messages (the detail table keeps one row per key)."""
     msgs = distinct_messages(publish_msgs)
-    rows = msgs.select("value", tick_of(F.col("arrived_at")).alias("tick"), publish_columns(F.col("value"))[0])
+    rows = msgs.select("value", tick_of(F.col("arrived_at")).alias("tick"), publish_columns(pieces(F.col("value")))[0])
     rows = rows.filter(F.col("row_key").isNotNull())
     per_value = rows.groupBy("row_key", "value").agg(
         F.count(F.lit(1)).alias("_n"), F.min("tick").alias("_lo"), F.max("tick").alias("_hi")
@@ -152,7 +152,7 @@ def relay_return_codes(relay_msgs: DataFrame) -> DataFrame:
 
 def _publish_daily(publish_msgs: DataFrame, *names: str) -> DataFrame:
     """The UTC day and the named fields of every publish message."""
-    fields = publish_msgs.select("*", F.struct(*publish_columns(F.col("value"))).alias("line"))
+    fields = publish_msgs.select("*", F.struct(*publish_columns(pieces(F.col("value")))).alias("line"))
     return distinct_messages(fields, _day().alias("day"), *(F.col(f"line.{name}") for name in names))
 
 

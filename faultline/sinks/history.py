@@ -127,9 +127,10 @@ class MinuteTable:
             around = [(packed[0] * HOUR, first - 1), (last + 1, packed[-1] * HOUR + HOUR - 1)]
             kept = [self.read(a, z) for a, z in around if a <= z and (self._has(PACKED, a // HOUR) or self._has(RECENT, a // HOUR))]
             for part in kept:
-                rows = rows.unionByName(part.withColumn("hour", F.floor(tick / F.lit(HOUR)).cast("long")))
+                # Only what stays of the first and last hour is read from the files that are replaced.
+                rows = rows.unionByName(checkpointed(part.withColumn("hour", F.floor(tick / F.lit(HOUR)).cast("long"))))
             rows = rows.unionByName(marks).hint("rebalance", F.col("hour")).sortWithinPartitions("hour", "tick")
-            self._overwrite(checkpointed(rows) if kept else rows, PACKED, "hour")
+            self._overwrite(rows, PACKED, "hour")
             self._made.update(self._folder(PACKED, hour) for hour in packed)
 
     # --- upkeep --------------------------------------------------------------

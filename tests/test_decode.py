@@ -110,3 +110,15 @@ def test_join_publish_relay_and_relay_server(spark):
     enriched = {(r["row_key"], r["relay_ip"], r["server_machine_room"], r["file_version"]) for r in join_relay_server(rel, servers).collect()}
     assert ("d5-5000", "10.0.0.1", "r3", 2) in enriched  # the version reloaded before tick 12
     assert ("d2-2000", "10.9.9.9", None, 1) in enriched
+
+
+def test_each_line_is_split_once(spark):
+    msgs = Messages()
+    msgs.add(PUBLISH_TOPIC, publish_line("d1", 1, "0.6"), at(1))
+    publish, _ = msgs.frames(spark)
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = decode_publish(publish)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert plan.count("split(") == 1
