@@ -32,6 +32,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultline.functions.fields import DAY_MS, TICK_MS, is_bad, isp_region, parse_rate
 from faultline.operators.joins import broadcast_if_small
 from faultline.operators.windows import box_spans, box_sum, changes, running
 
@@ -83,8 +84,6 @@ def partials_from_detail(detail_rows: DataFrame, threshold: float = 0.5) -> Data
     Only the seven columns the partials need are read, so a columnar scan of the
     detail table replaces holding every joined row in memory.
     """
-    from faultline.functions.fields import is_bad, isp_region, parse_rate
-
     rate = parse_rate(F.col("send_rate"))
     rows = detail_rows.select(
         "tick",
@@ -285,6 +284,24 @@ def unexplained_spans(partials: DataFrame, stage_one_verdicts: DataFrame, cfg: C
     return kept.filter(F.col("y_all") > 0)
 
 
+def device_days(spans: DataFrame, cfg: CascadeConfig, first: int, until: int) -> DataFrame:
+    """``(tick, grp, member)``: each device and label with rows in stage 2's horizon, once per UTC day, at its first tick.
+
+    ``spans`` are those of ``unexplained_spans``. Only devices with several regions are
+    expanded to ticks, to find the smallest region at each.
+    """
+    day = lambda tick: F.floor(tick / F.lit(DAY_MS // TICK_MS)).cast("long")
+    start, last = F.greatest("start", F.lit(first)), F.least(F.col("stop") + F.lit(cfg.count_windows - 1), F.lit(until))
+    reach = spans.select("peer_id", "isp_region", start.alias("start"), last.alias("last")).filter("start <= last")
+    moved = reach.select("peer_id", "isp_region").distinct().groupBy("peer_id").count().filter("count > 1").select("peer_id")
+    ticks = reach.join(moved, "peer_id", "left_semi").select("peer_id", "isp_region", F.explode(F.sequence("start", "last")).alias("tick"))
+    ticks = ticks.groupBy("peer_id", "tick").agg(F.min("isp_region").alias("grp")).select(day(F.col("tick")).alias("day"), "grp", "peer_id")
+    days = F.explode(F.sequence(day(F.col("start")), day(F.col("last")))).alias("day")
+    stayed = reach.join(moved, "peer_id", "left_anti").select(days, F.col("isp_region").alias("grp"), "peer_id")
+    found = stayed.unionByName(ticks).distinct()
+    return found.select((F.col("day") * F.lit(DAY_MS // TICK_MS)).alias("tick"), "grp", F.col("peer_id").alias("member"))
+
+
 def stage_two_verdicts(
     partials: DataFrame,
     stage_one_verdicts: DataFrame,
@@ -293,12 +310,19 @@ def stage_two_verdicts(
     until: int,
     materialize: Callable[[DataFrame], DataFrame] = identity,
 ) -> DataFrame:
-    """The verdicts of ``stage_two`` without its counts; only blamed devices are expanded to ticks.
+    """The verdicts of ``stage_two`` without its counts; only blamed devices are expanded to ticks."""
+    spans = materialize(unexplained_spans(partials, stage_one_verdicts, cfg, until))
+    return span_verdicts(spans, cfg, first, until, materialize)
+
+
+def span_verdicts(
+    spans: DataFrame, cfg: CascadeConfig, first: int, until: int, materialize: Callable[[DataFrame], DataFrame] = identity
+) -> DataFrame:
+    """Region and device verdicts from the ``spans`` of ``unexplained_spans``.
 
     A device has no healthy row in the horizon exactly when no stretch with healthy rows,
     lengthened by ``M - 1`` ticks, covers the tick, and some stretch with bad rows does.
     """
-    spans = materialize(unexplained_spans(partials, stage_one_verdicts, cfg, until))
     start, stop, last = F.col("start"), F.col("stop"), F.col("stop") + F.lit(cfg.count_windows - 1)
     one = lambda condition: F.when(condition, 1).otherwise(0)
     bad, healthy = F.col("y_bad") > 0, F.col("y_bad") < F.col("y_all")

@@ -17,10 +17,13 @@ from faultline.operators.cascade import (
     CascadeConfig,
     blamed_rooms,
     blamed_servers,
+    device_days,
     partials_from_detail,
+    span_verdicts,
     stage_one,
     stage_rows,
     stage_two,
+    unexplained_spans,
 )
 from faultline.operators.correlate import RECORD, correlate, join_publish_relay, join_relay_server
 from faultline.operators.decode import decode_publish, decode_relay, decode_servers
@@ -474,8 +477,9 @@ def room_impact(spark: SparkSession, root: str) -> DataFrame:
 
 def device_blame(spark: SparkSession, root: str) -> DataFrame:
     """Per day and ISP region, the shares of devices blamed alone and with their region."""
-    *_, two = _stage_two(spark, root)
-    return blame.device_blame_share(two.stats().select("tick", F.col("peer_id").alias("member"), "grp"), two.verdicts())
+    partials, lo, hi, one = _stage_one(spark, root)
+    spans = checkpointed(unexplained_spans(partials, checkpointed(one.verdicts()), DEFAULT, hi))
+    return blame.device_blame_share(device_days(spans, DEFAULT, lo, hi), span_verdicts(spans, DEFAULT, lo, hi, checkpointed))
 
 
 def flapping_servers(spark: SparkSession, root: str) -> DataFrame:

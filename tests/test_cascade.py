@@ -6,7 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from cascade_model import model_verdicts
-from faultline.operators.cascade import PARTIAL_COLUMNS, CascadeConfig, diagnose_partials, tick_partials
+from faultline.operators.cascade import (
+    PARTIAL_COLUMNS,
+    CascadeConfig,
+    device_days,
+    diagnose_partials,
+    stage_one,
+    stage_two,
+    tick_partials,
+    unexplained_spans,
+)
 from faultline.operators.correlate import correlate_rows
 from faultline.sources.logs import read_messages, read_server_lines, table_path
 
@@ -125,3 +134,19 @@ def test_real_tables_match_model(spark, data_dir):
     want = model_verdicts(data)
     assert got == want
     assert {k for _, k, _, _ in got} == {"room", "ip", "isp", "cid"}
+
+
+def test_device_days_follow_the_statistics(spark):
+    pick = random.Random(5)
+    # Some devices change region, and d0 has rows without one.
+    rows = [
+        (pick.randrange(1400, 1480), f"d{d}", None if d == 0 and pick.random() < 0.5 else pick.choice("AB"[: 1 + d % 2]), f"s{pick.randrange(3)}", "r1", pick.random() < 0.7)
+        for d in range(6)
+        for _ in range(5)
+    ]
+    partials, _ = partials_frame(spark, rows)
+    cfg, first, until = CascadeConfig(window=7, count_windows=5), 1400, 1480
+    found = stage_one(partials, cfg, first, until).verdicts()
+    stats = stage_two(partials, found, cfg, first, until).stats().select("tick", "grp", "peer_id").collect()
+    days = device_days(unexplained_spans(partials, found, cfg, until), cfg, first, until).collect()
+    assert sorted(map(str, {(t // 1440 * 1440, grp, member) for t, grp, member in stats})) == sorted(str(tuple(r)) for r in days)
