@@ -26,7 +26,7 @@ one hash partitioning by ``peer_id``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -78,6 +78,16 @@ def tick_partials(joined: DataFrame) -> DataFrame:
     )
 
 
+def partials_by_threshold(joined: DataFrame, thresholds: Iterable[float]) -> tuple[DataFrame, dict[float, str]]:
+    """The partials of ``tick_partials`` for several bad-rate thresholds in one pass.
+
+    Returns them with a column of bad rows for each threshold, and the names of those columns.
+    """
+    names = {limit: f"n_bad_{i}" for i, limit in enumerate(thresholds)}
+    bad = [F.count_if(is_bad(F.col("rate"), limit)).alias(name) for limit, name in names.items()]
+    return stage_rows(joined).groupBy(*PARTIAL_KEYS).agg(F.count(F.lit(1)).alias("n_all"), *bad), names
+
+
 def partials_from_detail(detail_rows: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Per-tick partials from stored detail rows (the 42 text fields with tick and key).
 

@@ -11,6 +11,7 @@ from faultline.operators.cascade import (
     CascadeConfig,
     device_days,
     diagnose_partials,
+    partials_by_threshold,
     stage_one,
     stage_two,
     tick_partials,
@@ -150,3 +151,14 @@ def test_device_days_follow_the_statistics(spark):
     stats = stage_two(partials, found, cfg, first, until).stats().select("tick", "grp", "peer_id").collect()
     days = device_days(unexplained_spans(partials, found, cfg, until), cfg, first, until).collect()
     assert sorted(map(str, {(t // 1440 * 1440, grp, member) for t, grp, member in stats})) == sorted(str(tuple(r)) for r in days)
+
+
+def test_partials_for_several_thresholds_in_one_pass(spark):
+    rates = [0.3, 0.45, 0.5, 0.55, 0.9, float("nan"), None]
+    joined = spark.createDataFrame(
+        [(1, "k", "d", "A", "s", "r", rate) for rate in rates],
+        "tick long, row_key string, peer_id string, isp_region string, relay_ip string, server_machine_room string, rate float",
+    )
+    counts, names = partials_by_threshold(joined, [0.4, 0.5, 0.8])
+    row = counts.first()
+    assert (row["n_all"], [row[names[limit]] for limit in (0.4, 0.5, 0.8)]) == (6, [4, 2, 1])
