@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.fields import DAY_MS, TICK_MS, is_bad, isp_region, parse_rate
 from faultline.operators.joins import broadcast_if_small
-from faultline.operators.windows import box_spans, box_sum, changes, running
+from faultline.operators.windows import box_sum, changes, running
 
 PARTIAL_KEYS = ["tick", "peer_id", "isp_region", "relay_ip", "server_machine_room"]
 PARTIAL_COLUMNS = [*PARTIAL_KEYS, "n_all", "n_bad"]
@@ -278,19 +278,20 @@ def excluded_spans(partials: DataFrame, stage_one_verdicts: DataFrame) -> DataFr
 def unexplained_spans(partials: DataFrame, stage_one_verdicts: DataFrame, cfg: CascadeConfig, until: int) -> DataFrame:
     """Stage 2's ``X(u)`` per device and region, one row for as long as its counts stay the same.
 
-    Stretches at which a row's room or server is blamed are cut out by counter-events.
+    Stretches at which a row's room or server is blamed are cut out by counter-events. Sums
+    do not depend on the order of their terms, so the events of all servers are added up at once.
     """
-    rows = partials.select(*PARTIAL_KEYS, F.col("n_all").alias("y_all"), F.col("n_bad").alias("y_bad"))
-    keys = ["peer_id", "isp_region", "relay_ip", "server_machine_room"]
-    spans = box_spans(rows, keys, cfg.window, ["y_all", "y_bad"], until, ["peer_id"])
-    spans = spans.join(broadcast_if_small(excluded_spans(partials, stage_one_verdicts)), ["relay_ip", "server_machine_room"], "left")
-    start, stop, y_all, y_bad = F.col("start"), F.col("stop"), F.col("y_all"), F.col("y_bad")
+    rows = partials.join(broadcast_if_small(excluded_spans(partials, stage_one_verdicts)), ["relay_ip", "server_machine_room"], "left")
+    start, stop, y_all, y_bad = F.col("tick"), F.col("tick") + F.lit(cfg.window - 1), F.col("n_all"), F.col("n_bad")
     hit = F.filter("cuts", lambda cut: (cut["start"] <= stop) & (cut["stop"] >= start))
     less = F.transform(
         hit, lambda cut: changes(F.greatest(cut["start"], start), F.least(cut["stop"], stop), y_all=-y_all, y_bad=-y_bad)
     )
     events = F.concat(changes(start, stop, y_all=y_all, y_bad=y_bad), F.coalesce(F.flatten(less), F.array()))
-    kept = running(spans.select("peer_id", "isp_region", F.inline(events)), ["peer_id", "isp_region"], ["y_all", "y_bad"], until)
+    events = rows.select("peer_id", "isp_region", F.inline(events)).filter(F.col("at") <= F.lit(until))
+    # The later steps per device reuse this partitioning; a fixed count keeps them parallel, as in ``box_spans``.
+    parts = int(partials.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = running(events.repartition(parts, "peer_id"), ["peer_id", "isp_region"], ["y_all", "y_bad"], until)
     return kept.filter(F.col("y_all") > 0)
 
 

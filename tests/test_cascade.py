@@ -153,6 +153,15 @@ def test_device_days_follow_the_statistics(spark):
     assert sorted(map(str, {(t // 1440 * 1440, grp, member) for t, grp, member in stats})) == sorted(str(tuple(r)) for r in days)
 
 
+def test_device_counts_add_up_all_servers_at_once(spark):
+    partials, _ = partials_frame(spark, [(t, "d1", "A", f"s{t % 3}", f"r{t % 2}", t % 4 == 0) for t in range(100, 112)])
+    cfg = CascadeConfig(window=7, count_windows=5)
+    spans = unexplained_spans(partials, stage_one(partials, cfg, 100, 130).verdicts().localCheckpoint(), cfg, 130)
+    # One window finds the blamed stretches and one sums the device's rows; none runs per device and server.
+    windows = [line for line in spans._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Window [" in line]
+    assert len(windows) == 2
+
+
 def test_partials_for_several_thresholds_in_one_pass(spark):
     rates = [0.3, 0.45, 0.5, 0.55, 0.9, float("nan"), None]
     joined = spark.createDataFrame(
