@@ -62,10 +62,13 @@ def read_verdicts(spark: SparkSession, path: str, first: int | None = None, last
 
 def replace_alert_tables(verdicts: DataFrame, tick: int, root: str) -> None:
     """Replace each of the four alert tables with the alerts of ``tick`` alone."""
-    rows = snapshot(verdicts, tick)
-    for name in ALERT_TABLES:
-        part = rows.filter(F.col("alert_table") == F.lit(name)).select("row_key", "subject")
-        part.write.mode("overwrite").parquet(table(root, name))
+    rows = snapshot(verdicts, tick).persist()
+    try:
+        for name in ALERT_TABLES:
+            part = rows.filter(F.col("alert_table") == F.lit(name)).select("row_key", "subject")
+            part.write.mode("overwrite").parquet(table(root, name))
+    finally:
+        rows.unpersist()
 
 
 def read_alert_tables(spark: SparkSession, root: str) -> DataFrame:

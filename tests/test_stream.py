@@ -201,5 +201,18 @@ def test_alert_tables_empty_without_alerts(spark, scratch):
     assert read_alert_tables(spark, scratch).count() == 0
 
 
+def test_alerts_are_worked_out_once_for_all_tables(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        seen.add(1)
+        return row
+
+    rows = spark.sparkContext.parallelize([(5, "ip", "s1", "r1"), (5, "room", "s2", "r2"), (5, "cid", "d1", "A")], 1).map(counted)
+    replace_alert_tables(spark.createDataFrame(rows, "tick long, kind string, member string, grp string"), 5, scratch)
+    assert {(r[0], r[2]) for r in read_alert_tables(spark, scratch).collect()} == {("ip", "s1"), ("room", "r2"), ("cid", "d1")}
+    assert seen.value == 3
+
+
 def test_server_lines_schema_is_declared():
     assert [f.name for f in SERVER_LINE_SCHEMA] == ["line_id", "file_version", "valid_from", "line_no", "line"]
