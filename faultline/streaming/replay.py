@@ -45,12 +45,19 @@ def slice_files(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def slice_of(log: DataFrame, bounds: tuple[int, int], i: int, slices: int) -> DataFrame:
+    """Slice ``i`` of ``slices`` equal stretches of arrival time.
+
+    Plain bounds on the arrival time let the reader skip the parts of the files outside the slice.
+    """
+    lo, hi = bounds
+    first, after = (F.timestamp_millis(F.lit(lo - -(hi - lo + 1) * n // slices)) for n in (i, i + 1))
+    return log.filter((F.col("arrived_at") >= first) & (F.col("arrived_at") < after))
+
+
 def write_slices(log: DataFrame, folder: str, bounds: tuple[int, int], first: int, last: int, slices: int) -> None:
     """Append arrival-time slices ``first .. last`` (of ``slices``) of ``log`` to ``folder``, one write per slice."""
-    lo, hi = bounds
-    span = hi - lo + 1
-    slice_of = F.floor((epoch_ms(F.col("arrived_at")) - F.lit(lo)) * F.lit(slices) / F.lit(span)).cast("int")
-    tagged = log.withColumn("_slice", slice_of)
     for i in range(first, last + 1):
-        part = tagged.filter(F.col("_slice") == F.lit(i)).drop("_slice")
-        part.repartition(slice_files(log.sparkSession)).write.mode("append").parquet(folder)
+        # Dealt by their place in the log, messages need not be sorted to land in the same file on a retry.
+        part = slice_of(log, bounds, i, slices).repartition(slice_files(log.sparkSession), "kafka_partition", "kafka_offset")
+        part.write.mode("append").parquet(folder)

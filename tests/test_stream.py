@@ -19,7 +19,7 @@ from faultline.sinks.tables import (
 )
 from faultline.sources.logs import PUBLISH_TOPIC, RELAY_TOPIC, SERVER_LINE_SCHEMA, stream_messages
 from faultline.streaming.diagnosis import DiagnosisStream
-from faultline.streaming.replay import write_clock
+from faultline.streaming.replay import arrival_bounds, slice_of, write_clock
 
 CFG = CascadeConfig(window=5, count_windows=5)
 SERVERS = {"10.0.0.1": "r1", "10.0.0.2": "r1", "10.0.0.3": "r2"}
@@ -214,5 +214,16 @@ def test_alerts_are_worked_out_once_for_all_tables(spark, scratch):
     assert seen.value == 3
 
 
+def test_slices_share_out_the_log_and_skip_what_lies_outside(spark, scratch):
+    m = Messages()
+    for second in range(10):
+        m.add(PUBLISH_TOPIC, "made up", at(BASE_TICK, second))
+    m.frames(spark)[0].write.parquet(f"{scratch}/log")
+    log = spark.read.parquet(f"{scratch}/log")
+    slices = [slice_of(log, arrival_bounds(log), i, 3) for i in range(3)]
+    assert [s.count() for s in slices] == [4, 3, 3]
+    assert "GreaterThanOrEqual(arrived_at" in slices[1]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_server_lines_schema_is_declared():
     assert [f.name for f in SERVER_LINE_SCHEMA] == ["line_id", "file_version", "valid_from", "line_no", "line"]
