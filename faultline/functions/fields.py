@@ -67,6 +67,12 @@ def field(parts: Column, i: int) -> Column:
     return F.get(parts, i)
 
 
+def piece(text: Column, i: int) -> Column:
+    """Piece ``i`` of a line that is not split, for steps that need one or two pieces only."""
+    last = F.substring_index(F.substring_index(text, SEPARATOR, i + 1), SEPARATOR, -1)
+    return last if i == 0 else F.when(F.substring_index(text, SEPARATOR, i) != text, last)
+
+
 def epoch_ms(ts: Column) -> Column:
     return F.unix_millis(ts)
 

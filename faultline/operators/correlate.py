@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultline.functions.fields import DETAIL_FIELDS, SERVER_JOINED, field, pieces, session_key, tick_of
+from faultline.functions.fields import DETAIL_FIELDS, SERVER_JOINED, piece, pieces, session_key, tick_of
 from faultline.operators.decode import (
     decode_servers,
     in_force,
@@ -64,30 +64,32 @@ def attach_inventory(relay: DataFrame, server_lines: DataFrame) -> DataFrame:
 
 
 def _relay_side(relay_msgs: DataFrame, server_lines: DataFrame, time: str) -> DataFrame:
-    parts = pieces(F.col("value"))
-    row_key = session_key(field(parts, 0), field(parts, 12))
+    value = F.col("value")
     raw = relay_msgs.select(
         *MESSAGE_IDENTITY,
         F.col("msg_id").alias("relay_msg_id"),
         "value",
-        _tick(time, field(parts, 12)).alias("tick"),
-        row_key.alias("_jk"),
+        _tick(time, piece(value, 12)).alias("tick"),
+        session_key(piece(value, 0), piece(value, 12)).alias("_jk"),
         F.lit(True).alias("_keyed"),
+        # A hash stands for the line, so that repeats are found without shuffling its text.
+        F.xxhash64("value").alias("_line"),
     )
-    raw = raw.filter(F.col("_jk").isNotNull() & F.col("tick").isNotNull())
-    distinct = split_lines(raw.repartition("_jk", "tick").distinct())
-    rows = distinct.select(*MESSAGE_IDENTITY, "relay_msg_id", "tick", "_jk", "_keyed", *relay_columns(F.col("parts")))
-    return attach_inventory(rows, server_lines)
+    raw = split_lines(raw.filter(F.col("_jk").isNotNull() & F.col("tick").isNotNull()))
+    known = [c for c in raw.columns if c != "parts"]
+    rows = raw.select(*known, *relay_columns(F.col("parts"))).drop("row_key", "peer_id", "timestamp")
+    return attach_inventory(rows.repartition("_jk", "tick").distinct().drop("_line"), server_lines)
 
 
-def _publish_side(publish_msgs: DataFrame, time: str, threshold: float) -> DataFrame:
-    parts = pieces(F.col("value"))
-    row_key = session_key(field(parts, 0), field(parts, 32))
+def _publish_side(publish_msgs: DataFrame, time: str) -> DataFrame:
+    """Each publish line once, still whole, with its join key."""
+    value = F.col("value")
+    row_key = session_key(piece(value, 0), piece(value, 32))
     raw = publish_msgs.select(
         *MESSAGE_IDENTITY,
         "msg_id",
         "value",
-        _tick(time, field(parts, 32)).alias("tick"),
+        _tick(time, piece(value, 32)).alias("tick"),
         # keyless lines are salted with their place in the broker (never equal to a relay key: _keyed differs)
         F.coalesce(row_key, F.concat_ws(":", "kafka_partition", "kafka_offset")).alias("_jk"),
         row_key.isNotNull().alias("_keyed"),
@@ -96,10 +98,12 @@ def _publish_side(publish_msgs: DataFrame, time: str, threshold: float) -> DataF
         raw = raw.filter(F.col("tick").isNotNull())
     # Copies of a message are whole-row repeats, so a hash distinct over the raw columns
     # removes them; it groups on the join key too, so it reuses the join's partitioning.
-    distinct = split_lines(raw.repartition("_jk", "tick").distinct())
-    return distinct.select(
-        *MESSAGE_IDENTITY, "msg_id", "tick", "_jk", "_keyed", *publish_columns(F.col("parts"), threshold)
-    )
+    return raw.repartition("_jk", "tick").distinct()
+
+
+def _row_key() -> Column:
+    """The session key of a publish line from its join key; null for lines without one."""
+    return F.when(F.col("_keyed"), F.col("_jk")).alias("row_key")
 
 
 def correlate_rows(
@@ -110,12 +114,20 @@ def correlate_rows(
     threshold: float = 0.5,
 ) -> DataFrame:
     """All joined rows with the publish extras (rate, bad, isp_region) and the relay message id."""
-    pub = _publish_side(publish_msgs, time, threshold)
+    pub = _publish_side(publish_msgs, time)
     relay = _relay_side(relay_msgs, server_lines, time).select(
         "_jk", "_keyed", "tick", "relay_msg_id", "file_version", "relay_ip", "relay_port", "returnvalue", *SERVER_JOINED
     )
-    joined = pub.join(relay, ["_jk", "_keyed", "tick"], "left")
-    return joined.drop("_jk", "_keyed")
+    # Lines are split after the join, so that it sorts one text a line, not one for each field.
+    joined = split_lines(pub.join(relay, ["_jk", "_keyed", "tick"], "left"))
+    return joined.select(
+        *MESSAGE_IDENTITY,
+        "msg_id",
+        "tick",
+        _row_key(),
+        *publish_columns(F.col("parts"), threshold)[1:],
+        *[c for c in relay.columns if c not in ("_jk", "_keyed", "tick")],
+    )
 
 
 def correlate(
@@ -147,7 +159,7 @@ def join_relay_server(relay_msgs: DataFrame, server_lines: DataFrame) -> DataFra
 
 def join_publish_relay(publish_msgs: DataFrame, relay_msgs: DataFrame) -> DataFrame:
     """Publish messages paired with the relay messages of equal session key and tick."""
-    pub = _publish_side(publish_msgs, ARRIVAL, 0.5).select("_jk", "_keyed", "tick", "msg_id", "row_key")
+    pub = _publish_side(publish_msgs, ARRIVAL).select("_jk", "_keyed", "tick", "msg_id", _row_key())
     rel = relay_msgs.select(
         *MESSAGE_IDENTITY,
         F.col("msg_id").alias("relay_msg_id"),
