@@ -13,7 +13,7 @@ import base64
 import os
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +35,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Runs of white space beyond what the pattern's look-ahead can go back over.
 _LONG_BLANKS = re.compile(r"[^\S\x1c-\x1f]{100000,}")
 
+#: Size of the tokens shared by all tasks to compress sequences.
+COMMON_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class Shards:
@@ -84,14 +87,38 @@ def pieces(text: str) -> Iterator[tuple[str, bool]]:
     yield text[start:], False
 
 
-def _sequences(ranks: bytes, shards: Shards):
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
+def _encoder(ranks: bytes, shards: Shards) -> Callable[[str | None], np.ndarray]:
+    """A function that gives the tokens of a text, the end mark included."""
+    import tiktoken
+
+    table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+    encoder = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+    blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=table, special_tokens={})
+
+    def encode(text: str | None) -> np.ndarray:
+        found = [token for some, blank in pieces(text or "") for token in (blanks if blank else encoder).encode_ordinary(some)]
+        return np.array([*found, shards.end_mark], dtype="<u2")
+
+    return encode
+
+
+def _common_tokens(docs: DataFrame, text_col: str, encode: Callable[[str | None], np.ndarray]) -> bytes:
+    """Tokens of the starts of up to 1,000 texts, which the compressed sequences refer back to.
 
-        table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-        encoder = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
-        blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=table, special_tokens={})
-        pack = zstandard.ZstdCompressor(level=3)
+    A sequence alone is too short to repeat much. The choice of texts changes sizes, never tokens.
+    """
+    some = docs.select(F.substring(text_col, 1, 4096)).limit(1000).collect()
+    return b"".join(encode(text).tobytes() for (text,) in some)[:COMMON_BYTES]
+
+
+def _dictionary(common: bytes) -> zstandard.ZstdCompressionDict:
+    return zstandard.ZstdCompressionDict(common, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+
+
+def _sequences(ranks: bytes, common: bytes, shards: Shards):
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = _encoder(ranks, shards)
+        pack = zstandard.ZstdCompressor(level=6, dict_data=_dictionary(common))
         part, place, rest = TaskContext.get().partitionId(), 0, np.empty(0, dtype="<u2")
 
         def rows(tokens: np.ndarray) -> pa.RecordBatch:
@@ -106,9 +133,7 @@ def _sequences(ranks: bytes, shards: Shards):
 
         for batch in batches:
             for text in batch["text"]:
-                parts = pieces(text.as_py() or "")
-                found = [token for some, blank in parts for token in (blanks if blank else encoder).encode_ordinary(some)]
-                rest = np.concatenate((rest, np.array([*found, shards.end_mark], dtype="<u2")))
+                rest = np.concatenate((rest, encode(text.as_py())))
                 if len(rest) >= 256 * shards.length:
                     whole = len(rest) // shards.length * shards.length
                     yield rows(rest[:whole])
@@ -116,7 +141,7 @@ def _sequences(ranks: bytes, shards: Shards):
         if len(rest):
             yield rows(np.pad(rest, (0, -len(rest) % shards.length), constant_values=shards.end_mark))
 
-    return encode
+    return encoded
 
 
 def write_shards(
@@ -130,8 +155,9 @@ def write_shards(
     """
     with open(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
+    common = _common_tokens(docs, text_col, _encoder(ranks, shards))
     encoded = docs.select(F.col(text_col).alias("text")).mapInArrow(
-        _sequences(ranks, shards), "part int, place long, tokens binary"
+        _sequences(ranks, common, shards), "part int, place long, tokens binary"
     )
     encoded = staging.keep(encoded, "sequences")
     parts = encoded.groupBy("part").agg(F.count("*").alias("n"))
@@ -150,7 +176,7 @@ def write_shards(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = open_path(folder)
         system.create_dir(root)
-        unpack, shard, out, name = zstandard.ZstdDecompressor(), None, None, ""
+        unpack, shard, out, name = zstandard.ZstdDecompressor(dict_data=_dictionary(common)), None, None, ""
         for batch in batches:
             paths, offsets, checks = [], [], []
             for number, place, tokens in zip(batch["shard"].to_pylist(), batch["slot"].to_pylist(), batch["tokens"]):

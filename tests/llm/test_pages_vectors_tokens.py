@@ -216,3 +216,12 @@ def test_shards_hold_all_texts(spark):
     want = [token for text in texts for token in [*encoder.encode_ordinary(text or ""), shards.end_mark]]
     assert tokens[: len(want)] == want and set(tokens[len(want) :]) <= {shards.end_mark}
     assert np.array_equal(next(token_shards.read_from(list(dict.fromkeys(r.path for r in rows)), 11, shards)), read[11])
+
+
+def test_stored_sequences_take_little_more_than_half_their_size(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(Staging, "drop", lambda *names: None)
+    staging, shards = Staging(spark, "test"), token_shards.Shards()
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    n = token_shards.write_shards(docs, staging.folder("tokens"), staging).count()
+    packed = staging.table("sequences").selectExpr("sum(length(tokens))").first()[0]
+    assert 0 < packed < 0.6 * n * shards.stride
