@@ -53,7 +53,6 @@ PUBLISH_PIECES = len(PUBLISH_FIELDS) + 1
 RELAY_PIECES = 27
 
 _NUMBER = r"^[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*\z"
-_BLANKS = r"^[ \t]+|[ \t]+$"
 _WHOLE = r"^-?[0-9]+\z"
 
 
@@ -133,7 +132,7 @@ def parse_rate(text: Column) -> Column:
     Decimal or exponent notation with optional surrounding blanks parses; ``NaN``
     gives NaN; anything else (empty, ``null``, ``0,71``) gives null.
     """
-    trimmed = F.regexp_replace(text, _BLANKS, "")
+    trimmed = F.btrim(text, F.lit(" \t"))
     return (
         F.when(text.rlike(_NUMBER), trimmed.try_cast("float"))
         .when(trimmed == F.lit("NaN"), F.lit(float("nan")).cast("float"))
