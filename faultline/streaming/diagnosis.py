@@ -194,7 +194,9 @@ class DiagnosisStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._began = datetime.now(UTC)
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        if self.source is not None:
+            # Files are read again column by column, which is cheaper than to cache their text; a broker is read once.
+            batch = self._keep(batch)
         try:
             _, p = self._progress(before_batch=batch_id)
             newest = batch.groupBy("topic").agg(F.max(epoch_ms(F.col("arrived_at"))).alias("ms")).collect()
@@ -209,7 +211,6 @@ class DiagnosisStream:
             self._save(batch_id, p)
             self._upkeep(p)
         finally:
-            batch.unpersist()
             self._release()
 
     def _land(self, batch: DataFrame, batch_id: int) -> DataFrame:

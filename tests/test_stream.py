@@ -17,7 +17,7 @@ from faultline.sinks.tables import (
     replace_alert_tables,
     write_verdicts,
 )
-from faultline.sources.logs import PUBLISH_TOPIC, RELAY_TOPIC, SERVER_LINE_SCHEMA, stream_messages
+from faultline.sources.logs import MESSAGE_SCHEMA, PUBLISH_TOPIC, RELAY_TOPIC, SERVER_LINE_SCHEMA, stream_messages
 from faultline.streaming.diagnosis import DiagnosisStream
 from faultline.streaming.replay import arrival_bounds, slice_of, write_clock
 
@@ -227,3 +227,14 @@ def test_slices_share_out_the_log_and_skip_what_lies_outside(spark, scratch):
 
 def test_server_lines_schema_is_declared():
     assert [f.name for f in SERVER_LINE_SCHEMA] == ["line_id", "file_version", "valid_from", "line_no", "line"]
+
+
+def test_only_a_broker_batch_is_cached(spark, scratch, monkeypatch):
+    cached = []
+    monkeypatch.setattr(DiagnosisStream, "_land", lambda job, batch, batch_id: cached.append(batch.is_cached))
+    monkeypatch.setattr(DiagnosisStream, "_reopen", lambda *args: None)
+    line = (1, PUBLISH_TOPIC, 0, 1, at(BASE_TICK), None, "")
+    for i, source in enumerate((None, spark.range(1))):
+        batch = spark.createDataFrame([line], MESSAGE_SCHEMA)
+        DiagnosisStream(spark, None, None, "", f"{scratch}/{i}", source=source).process(batch, 0)
+    assert cached == [False, True]
