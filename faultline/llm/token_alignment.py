@@ -14,9 +14,9 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,8 @@ _PIECE = re.compile(rf"[{_SPACE}]*[^{_SPACE}]+(?:(?![ \n])[{_SPACE}]+[^{_SPACE}]
 _CHAR_BYTE = re.compile(r"<0x([0-9A-F]{2})>\Z")
 #: Pieces whose alignment a task remembers.
 KNOWN_PIECES = 400_000
+#: Characters of texts whose new pieces are aligned together.
+TOGETHER = 1 << 19
 
 
 @dataclass
@@ -56,6 +58,19 @@ class Fragment:
     tail: str = ""
 
 
+def _runs(rows: Iterable[tuple], size: Callable[[tuple], int], limit: int) -> Iterator[list[tuple]]:
+    """Consecutive rows in lists that end as soon as their sizes exceed ``limit``."""
+    run, total = [], 0
+    for row in rows:
+        run.append(row)
+        total += size(row)
+        if total > limit:
+            yield run
+            run, total = [], 0
+    if run:
+        yield run
+
+
 class Aligner:
     """Aligns pieces with a byte-level BPE (JSON) and a SentencePiece model with byte fallback."""
 
@@ -79,50 +94,89 @@ class Aligner:
         byte = [_CHAR_BYTE.match(name) for name in names]
         self.b = [bytes([int(m[1], 16)]) if m else name.replace("▁", " ").encode() for m, name in zip(byte, names)]
         self.start = self.second.piece_to_id("▁")
-        self.known: dict[str, tuple[str, tuple[int, int, int, int], bytes]] = {}
-
-    def _learn(self, pieces: list[str]) -> None:
-        first = self.first.encode_batch_fast(pieces, add_special_tokens=False)
+        self.size_a, self.size_b = (np.array([len(token) for token in tokens]) for tokens in (self.a, self.b))
+        #: Every id as it stands in a list of groups: before another of its side, as the last of the first side, as the last of a group.
+        self.written = [f"{i}{mark}" for i in range(max(len(self.a), len(self.b))) for mark in ",|;"]
+        self.written_size = np.array([len(text) for text in self.written])
+        self.known: dict[str, tuple[str, int, int, int, int, bytes]] = {}
+
+    def learn(self, pieces: Iterable[str]) -> None:
+        """Align those of the pieces that are not known; many at once cost less."""
+        pieces = set(pieces)
+        new = pieces.difference(self.known)
+        if new and len(self.known) + len(new) > KNOWN_PIECES:
+            self.known.clear()
+            new = pieces
+        if not new:
+            return
+        new = list(new)
+        first = self.first.encode_batch_fast(new, add_special_tokens=False)
         # The second tokenizer puts a blank before every text; it stands for the one the piece has, or is dropped again.
-        second = self.second.encode([p[1:] if p[0] == " " else p for p in pieces], num_threads=1)
-        for piece, x, y in zip(pieces, first, second):
+        second = self.second.encode([p[1:] if p[0] == " " else p for p in new], num_threads=1)
+        same, a, b = [], [], []
+        for piece, x, y in zip(new, first, second):
+            x = x.ids
             if piece == " ":
                 y = [self.start]
             elif piece[0] != " ":
                 y = y[1:] if y[0] == self.start else []
-            self.known[piece] = self._align(piece.encode(), x.ids, y)
-
-    def _align(self, data: bytes, x: list[int], y: list[int]) -> tuple[str, tuple[int, int, int, int], bytes]:
-        a, b = [self.a[i] for i in x], [self.b[i] for i in y]
-        if b"".join(a) != data or b"".join(b) != data:
-            return "", (0, 0, 0, 1), b""
-        groups, links = [], array("I")
-        i = j = from_i = from_j = end_a = end_b = 0
-        while i < len(a):
-            end_a += len(a[i])
-            i += 1
-            while end_b < end_a:
-                end_b += len(b[j])
-                j += 1
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, x[from_i:i]))}|{','.join(map(str, y[from_j:j]))}")
-                for one in x[from_i:i]:
-                    for other in y[from_j:j]:
-                        links.extend((one, other))
-                from_i, from_j = i, j
-        return ";".join(groups), (len(a), len(b), len(groups), 0), links.tobytes()
+            data = piece.encode()
+            if b"".join([self.a[i] for i in x]) == data == b"".join([self.b[i] for i in y]):
+                same.append(piece)
+                a.append(x)
+                b.append(y)
+            else:
+                self.known[piece] = "", 0, 0, 0, 1, b""
+        if same:
+            self.known.update(zip(same, self._align(a, b)))
+
+    def _align(self, a: list[list[int]], b: list[list[int]]) -> Iterator[tuple[str, int, int, int, int, bytes]]:
+        """What is known of pieces with the tokens ``a[i]`` and ``b[i]``, worked out for all of them as one text."""
+        n_a, n_b = (np.array([len(ids) for ids in tokens]) for tokens in (a, b))
+        x, y = (np.fromiter(chain.from_iterable(tokens), np.int64) for tokens in (a, b))
+        ends_a, ends_b = np.cumsum(self.size_a[x]), np.cumsum(self.size_b[y])
+        shared = np.zeros(ends_a[-1] + 1, dtype=np.int8)
+        shared[ends_a] = 1
+        shared[ends_b] += 1
+        last_a, last_b = shared[ends_a] == 2, shared[ends_b] == 2  # of their group
+        group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+
+        order = np.argsort(np.concatenate((2 * group_a, 2 * group_b + 1)), kind="stable")
+        shown = np.concatenate((3 * x + last_a, 3 * y + 2 * last_b))[order]
+        text = "".join([self.written[i] for i in shown.tolist()])
+        text_ends = np.cumsum(self.written_size[shown])[np.cumsum(n_a + n_b) - 1].tolist()
+
+        size = np.bincount(group_b)  # tokens b of each group
+        times = size[group_a]
+        links = np.cumsum(times)
+        nth = np.arange(links[-1]) - np.repeat(links - times, times)
+        other = y[np.repeat((np.cumsum(size) - size)[group_a], times) + nth]
+        pairs = np.stack((np.repeat(x, times), other), axis=1).astype("<u4").tobytes()
+        last = np.cumsum(n_a) - 1  # token a of each piece
+        link_ends = (8 * links[last]).tolist()
+        n_groups = np.diff(group_a[last] + 1, prepend=0).tolist()
+
+        texts = (text[i : j - 1] for i, j in zip([0, *text_ends], text_ends))
+        linked = (pairs[i:j] for i, j in zip([0, *link_ends], link_ends))
+        return zip(texts, n_a.tolist(), n_b.tolist(), n_groups, [0] * len(a), linked)
 
     def closed(self, pieces: list[str]) -> Aligned:
-        new = [piece for piece in dict.fromkeys(pieces) if piece not in self.known]
-        if new and len(self.known) > KNOWN_PIECES:
-            self.known.clear()
-            new = list(dict.fromkeys(pieces))
-        self._learn(new)
-        rows = [self.known[piece] for piece in pieces]
-        if not rows:
+        if not pieces:
             return Aligned()
-        groups, counts, links = zip(*rows)
-        return Aligned([";".join(filter(None, groups))], np.array(counts, dtype=np.int64).sum(axis=0), [b"".join(links)])
+        try:
+            rows = [self.known[piece] for piece in pieces]
+        except KeyError:
+            self.learn(pieces)
+            rows = [self.known[piece] for piece in pieces]
+        groups, *counts, links = zip(*rows)
+        return Aligned([";".join(filter(None, groups))], np.array([sum(count) for count in counts], dtype=np.int64), [b"".join(links)])
+
+    def texts(self, rows: Iterable[tuple[int | None, str]]) -> Iterator[tuple[int | None, Aligned]]:
+        """Whole texts, each with its key."""
+        for run in _runs(rows, lambda row: len(row[1]), TOGETHER):
+            cut = [(key, _PIECE.findall(f" {text}") if text else []) for key, text in run]
+            self.learn(chain.from_iterable(pieces for _, pieces in cut))
+            yield from ((key, self.closed(pieces)) for key, pieces in cut)
 
     def fragment(self, text: str) -> Fragment:
         pieces = _PIECE.findall(text)
@@ -188,15 +242,9 @@ def _result(key: int | None, found: Aligned) -> tuple:
 
 def _batches(rows: Iterable[tuple], schema: pa.Schema, limit: int = 16_000_000) -> Iterator[pa.RecordBatch]:
     """Rows as record batches of about ``limit`` characters of groups."""
-    some, size, at = [], 0, schema.get_field_index("groups")
-    for row in rows:
-        some.append(row)
-        size += len(row[at]) + 200
-        if size > limit:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*some), schema)], schema=schema)
-            some, size = [], 0
-    if some:
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*some), schema)], schema=schema)
+    at = schema.get_field_index("groups")
+    for run in _runs(rows, lambda row: len(row[at]) + 200, limit):
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*run), schema)], schema=schema)
 
 
 def _arrow(schema: str) -> pa.Schema:
@@ -224,8 +272,8 @@ def aligned(
 
     def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _aligner(first, second)
-        rows = ((key.as_py(), text.as_py()) for batch in batches for key, text in zip(*batch.columns))
-        yield from _batches((_result(k, own.closed(_PIECE.findall(f" {t}")) if t else Aligned()) for k, t in rows), _arrow(ALIGNED))
+        rows = ((key.as_py(), text.as_py() or "") for batch in batches for key, text in zip(*batch.columns))
+        yield from _batches((_result(key, found) for key, found in own.texts(rows)), _arrow(ALIGNED))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _aligner(first, second)

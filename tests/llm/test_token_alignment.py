@@ -9,7 +9,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from faultline.llm import jobs
+from faultline.llm import jobs, token_alignment
 from faultline.llm.staging import Staging
 from faultline.llm.token_alignment import Aligner, aligned
 
@@ -93,6 +93,29 @@ def test_fragments_join_in_any_order():
         assert ("" if differs else ";".join(filter(None, whole.groups))) == written(plain(text[1:]))
 
 
+def test_texts_share_what_is_learnt(monkeypatch):
+    with open(FIRST) as a, open(SECOND, "rb") as b:
+        own = Aligner(a.read(), b.read())
+    calls = []
+    learn = own.second.encode
+    monkeypatch.setattr(own.second, "encode", lambda pieces, **options: calls.append(len(pieces)) or learn(pieces, **options))
+    rows = [(i, text or "") for i, text in enumerate(texts(200))]
+    for (key, text), (found, whole) in zip(rows, own.texts(rows), strict=True):
+        assert found == key
+        assert whole.counts[3] > 0 or ";".join(filter(None, whole.groups)) == written(plain(text))
+    assert len(calls) == 1 and calls[0] == len(own.known)
+
+
+def test_pieces_are_learnt_again_after_the_memory_was_full(monkeypatch):
+    monkeypatch.setattr(token_alignment, "KNOWN_PIECES", 20)
+    monkeypatch.setattr(token_alignment, "TOGETHER", 50)
+    with open(FIRST) as a, open(SECOND, "rb") as b:
+        own = Aligner(a.read(), b.read())
+    rows = [(i, text or "") for i, text in enumerate(texts(100))]
+    for (_, text), (_, whole) in zip(rows, own.texts(rows), strict=True):
+        assert whole.counts[3] > 0 or ";".join(filter(None, whole.groups)) == written(plain(text))
+
+
 def test_link_counts_of_documents(spark, scratch):
     rows = [*enumerate(texts(25)), (None, "The house"), (3, "The house")]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
