@@ -21,7 +21,7 @@ from faultline.llm.token_shards import write_shards
 from faultline.llm.url_filter import judged_urls
 from faultline.llm.vector_search import nearest_neighbours
 from faultline.llm.warc import archived
-from faultline.llm.wordcolumns import BLANKS, word_count
+from faultline.llm.wordcolumns import with_blanks_only, word_count
 
 QUALITY_THRESHOLD = 0.3
 
@@ -100,10 +100,11 @@ def document_key() -> Column:
 
 def _lengths(docs: DataFrame) -> DataFrame:
     """What packing needs of each document; texts equal but for case and white space are ``duplicates``."""
-    content = F.xxhash64(F.translate(F.lower("text"), BLANKS, ""))
+    text = F.lower("text")  # for both, so that Spark works out once what they share
+    content = F.xxhash64(F.replace(with_blanks_only(text), F.lit(" "), F.lit("")))
     return docs.select(
         F.col("doc_id").alias("id"),
-        word_count(F.col("text")).alias("length"),
+        word_count(text).alias("length"),
         "source",
         content.alias("duplicates"),
         document_key().alias("key"),

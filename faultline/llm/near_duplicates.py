@@ -86,15 +86,15 @@ def sketch(codes: np.ndarray, weights: np.ndarray, registers: int) -> np.ndarray
         points = int(enough / len(codes)) + 1
         steps = np.arange(drawn + 1, drawn + points + 1, dtype=np.uint64) * _STEP
         drawn += points
-        draws = mix(codes[:, None] + steps)
+        draws = mix(steps[:, None] + codes)  # a row per point: numpy is slow on many short rows
         places = ((draws & _PLACE_BITS) * np.uint64(registers) >> np.uint64(20)).astype(np.int64)
-        gaps = -np.log(((draws >> np.uint64(20)) + 0.5) * 2.0**-44) / weights[:, None]
-        times = clock[:, None] + np.cumsum(gaps, axis=1)
+        gaps = -np.log(((draws >> np.uint64(20)) + 0.5) * 2.0**-44) / weights
+        times = clock + np.cumsum(gaps, axis=0)
         np.minimum.at(first, places.ravel(), times.ravel())
         sooner = times == first[places]
-        holder[places[sooner]] = codes[np.nonzero(sooner)[0]]
-        going = times[:, -1] < first.max()
-        codes, weights, clock = codes[going], weights[going], times[going, -1]
+        holder[places[sooner]] = codes[np.nonzero(sooner)[1]]
+        going = times[-1] < first.max()
+        codes, weights, clock = codes[going], weights[going], times[-1, going]
     return holder
 
 

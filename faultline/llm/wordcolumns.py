@@ -23,4 +23,13 @@ def words(text: Column) -> Column:
 
 def word_count(text: Column) -> Column:
     """The number of words, 0 for a null text."""
-    return F.coalesce(F.size(words(text)), F.lit(0)).cast("long")
+    # splitting at a fixed character is faster than at a pattern
+    found = F.array_remove(F.split(with_blanks_only(text), " "), "")
+    return F.coalesce(F.size(found), F.lit(0)).cast("long")
+
+
+def with_blanks_only(text: Column) -> Column:
+    """The text with a blank for each tab, line or page break."""
+    for other in BLANKS[1:]:
+        text = F.replace(text, F.lit(other), F.lit(" "))
+    return text

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -7,6 +8,7 @@ from faultline.llm import jobs
 from faultline.llm.mixing import Mix, mixed, source_targets
 from faultline.llm.packing import Packing, best_fit, packed
 from faultline.llm.staging import Staging
+from faultline.llm.wordcolumns import BLANKS
 
 
 def shared_out(sizes, weights, share, most):
@@ -106,6 +108,19 @@ def test_near_copies_never_share_a_sequence(spark, scratch):
     assert place[5] != place[6]
 
 
+def test_lengths_of_texts_with_any_blanks(spark):
+    rng = random.Random(6)
+    texts = [None, "", " ", *("".join(rng.choices("aÉΣ\x85\xa0" + BLANKS * 2, k=rng.randrange(30))) for _ in range(300))]
+    table = spark.createDataFrame([(i, text, "a") for i, text in enumerate(texts)], "doc_id long, text string, source string")
+    found = jobs._lengths(table)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "translate(" not in plan and "[ \\t" not in plan  # slow on long texts
+    rows = {row.id: row for row in found.collect()}
+    assert [rows[i].length for i in range(len(texts))] == [len(re.findall(f"[^{BLANKS}]+", text or "")) for text in texts]
+    bare = [text and re.sub(f"[{BLANKS}]", "", text.lower()) for text in texts]
+    assert len({(rows[i].duplicates, text) for i, text in enumerate(bare)}) == len({row.duplicates for row in rows.values()}) == len(set(bare))
+
+
 def test_empty_tables(spark):
     sizes = spark.createDataFrame([], "id long, source string, size long")
     assert mixed(sizes, Mix(), Staging(spark, "test")).collect() == []
